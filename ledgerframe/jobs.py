@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerframe.operators import countries, invoices, prices, rankings
+from ledgerframe.operators import calendar, countries, invoices, prices, products, quality, rankings
 from ledgerframe.sources.lines import read_documents, read_lines
 
 DEFAULT_COUNTRY = "France"
@@ -152,3 +152,73 @@ def price_histogram_weighted(spark: SparkSession, base_dir: str, width: float =
 
 def product_price_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     return prices.product_price_ranges(_lines(spark, base_dir))
+
+
+# -- products -----------------------------------------------------------------
+
+def product_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return products.product_revenue(_lines(spark, base_dir))
+
+
+def returns_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    return products.returns_by_product(_lines(spark, base_dir))
+
+
+def product_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return products.product_descriptions(_lines(spark, base_dir))
+
+
+def product_country_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    return products.product_country_spread(_lines(spark, base_dir))
+
+
+# -- data quality ---------------------------------------------------------------
+
+def duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_lines(_lines(spark, base_dir))
+
+
+def invoice_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.invoice_conflicts(_lines(spark, base_dir))
+
+
+def customer_country_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.customer_country_conflicts(_lines(spark, base_dir))
+
+
+def lines_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.lines_quality_summary(_lines(spark, base_dir))
+
+
+# -- calendar -----------------------------------------------------------------
+
+def customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar.customer_summary(_lines(spark, base_dir))
+
+
+def customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar.customer_rfm(_lines(spark, base_dir))
+
+
+def monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar.monthly_totals(_lines(spark, base_dir))
+
+
+def daily_country_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar.daily_country_totals(_lines(spark, base_dir))
+
+
+def hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar.hourly_profile(_lines(spark, base_dir))
+
+
+def weekday_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar.weekday_profile(_lines(spark, base_dir))
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar.cohort_retention(_lines(spark, base_dir))
+
+
+def running_customer_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar.running_customer_spend(_lines(spark, base_dir))
