@@ -13,6 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerframe.operators import calendar, countries, invoices, prices, products, quality, rankings
+from ledgerframe.plans import export, imports, reports, store, workbook_imports
+from ledgerframe.schema import BINARY_FILE_SCHEMA, SHEET_ROW_SCHEMA
+from ledgerframe.session import new_work_dir
+from ledgerframe.sources import sheets, workbooks
 from ledgerframe.sources.lines import read_documents, read_lines
 
 DEFAULT_COUNTRY = "France"
@@ -222,3 +226,115 @@ def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def running_customer_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendar.running_customer_spend(_lines(spark, base_dir))
+
+
+# -- sheet rows -----------------------------------------------------------------
+
+def _sheet_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.schema(SHEET_ROW_SCHEMA).parquet(sheet_rows_path(base_dir))
+
+
+def conform_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sheets.conform_lines(_sheet_rows(spark, base_dir))
+
+
+def validate_sheet_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strict checks per sheet row; failing rows are written to a quarantine table."""
+    rows = _sheet_rows(spark, base_dir)
+    imports.quarantine(rows).write.mode("overwrite").parquet(new_work_dir(spark, "quarantine"))
+    return sheets.validate_sheet_rows(rows)
+
+
+def import_sheet_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strict file-by-file import of sheet rows into a new line store, read back."""
+    work = new_work_dir(spark, "import_sheet_rows")
+    imports.import_sheet_rows(_sheet_rows(spark, base_dir), f"{work}/lines", f"{work}/refused")
+    return store.read_store(spark, f"{work}/lines")
+
+
+def merge_sheet_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert typed sheet rows twice into an empty keyed table and read it back."""
+    table = store.MergeTable(spark, new_work_dir(spark, "merge_sheet_rows"), sheets.KEY_COLUMNS)
+    typed = sheets.conform_lines(_sheet_rows(spark, base_dir))
+    table.merge(typed)
+    table.merge(typed)
+    return table.read()
+
+
+# -- stored documents and stores ----------------------------------------------------
+
+def scan_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_lines(spark, lines_path(base_dir))
+
+
+def append_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append every line twice to an empty table and read it back."""
+    target = new_work_dir(spark, "append_lines")
+    lines = _lines(spark, base_dir)
+    store.append_lines(lines, target)
+    store.append_lines(lines, target)
+    return store.read_store(spark, target)
+
+
+def store_lines_by_country(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Write a country-partitioned table, then read one country's partition back."""
+    target = new_work_dir(spark, "lines_by_country")
+    store.store_lines_by_country(_lines(spark, base_dir), target)
+    return store.read_country(spark, target, country)
+
+
+def dedupe_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the deduplicated collection as a new table and read it back."""
+    target = new_work_dir(spark, "deduped_lines")
+    quality.dedupe_lines(_documents(spark, base_dir)).write.parquet(target)
+    return read_documents(spark, target)
+
+
+def json_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net quantity per product exported as JSON lines, read back as text."""
+    target = new_work_dir(spark, "json_records")
+    export.write_json_records(rankings.product_quantities(_lines(spark, base_dir)), target)
+    return export.read_json_records(spark, target)
+
+
+def report_records(
+    spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY, width: float = DEFAULT_BIN_WIDTH
+) -> DataFrame:
+    """The seven service reports written as JSON lines, one folder each, read back."""
+    target = new_work_dir(spark, "reports")
+    reports.write_report_records(_lines(spark, base_dir), target, country, width)
+    return reports.read_report_records(spark, target)
+
+
+# -- workbooks ------------------------------------------------------------------
+
+def _workbook_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.schema(BINARY_FILE_SCHEMA).parquet(workbook_files_path(base_dir))
+
+
+def classify_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return workbooks.classify_files(_workbook_files(spark, base_dir))
+
+
+def scan_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decoded first-sheet rows of every workbook; undecodable archives are listed in a report table."""
+    work = new_work_dir(spark, "scan_workbooks")
+    decoded = workbook_imports.stage_decoded(_workbook_files(spark, base_dir), f"{work}/decoded")
+    workbooks.undecodable_files(decoded).write.mode("overwrite").parquet(f"{work}/undecodable")
+    return workbooks.scan_workbooks(decoded)
+
+
+def import_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Import every uploaded workbook into a new line store and read the store back."""
+    work = new_work_dir(spark, "import_workbooks")
+    workbook_imports.import_workbooks(_workbook_files(spark, base_dir), f"{work}/lines", work)
+    return store.read_store(spark, f"{work}/lines")
+
+
+def import_new_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two ledger runs over the landing folder (the second finds nothing new); committed rows read back."""
+    ledger = workbook_imports.WorkbookLedger(spark, new_work_dir(spark, "workbook_ledger"))
+    files = _workbook_files(spark, base_dir)
+    ledger.run(files)
+    ledger.run(files)
+    return ledger.imported_rows()

@@ -32,3 +32,8 @@ def read_lines(spark: SparkSession, path: str, format: str = "parquet", **option
 def scan_documents(documents: DataFrame) -> DataFrame:
     """The eight business columns of a document frame; ``_id`` is dropped."""
     return documents.select(*LINE_COLUMNS)
+
+
+SCAN_DOCUMENTS_SQL = (
+    "SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country FROM invoice_lines"
+)
