@@ -18,6 +18,10 @@ from ledgerframe.schema import BINARY_FILE_SCHEMA, SHEET_ROW_SCHEMA
 from ledgerframe.session import new_work_dir
 from ledgerframe.sources import sheets, workbooks
 from ledgerframe.sources.lines import read_documents, read_lines
+from ledgerframe.streaming import aggregates as stream_aggregates
+from ledgerframe.streaming import dedupe as stream_dedupe
+from ledgerframe.streaming import hourly as stream_hourly
+from ledgerframe.streaming.sources import read_document_stream
 
 DEFAULT_COUNTRY = "France"
 DEFAULT_BIN_WIDTH = 5
@@ -338,3 +342,41 @@ def import_new_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
     ledger.run(files)
     ledger.run(files)
     return ledger.imported_rows()
+
+
+# -- streams ----------------------------------------------------------------------
+
+def _document_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_document_stream(spark, base_dir.rstrip("/"), file_glob="invoice_lines.parquet")
+
+
+def stream_invoice_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream_invoice_totals")
+    return stream_aggregates.run_to_end(spark, _document_stream(spark, base_dir), stream_aggregates.INVOICE_TOTALS, root)
+
+
+def stream_product_quantities(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream_product_quantities")
+    return stream_aggregates.run_to_end(
+        spark, _document_stream(spark, base_dir), stream_aggregates.PRODUCT_QUANTITIES, root
+    )
+
+
+def stream_customer_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream_customer_spend")
+    return stream_aggregates.run_to_end(spark, _document_stream(spark, base_dir), stream_aggregates.CUSTOMER_SPEND, root)
+
+
+def stream_country_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream_country_counts")
+    return stream_aggregates.run_to_end(spark, _document_stream(spark, base_dir), stream_aggregates.COUNTRY_COUNTS, root)
+
+
+def stream_dedupe_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream_dedupe_lines")
+    return stream_dedupe.run_to_end(spark, _document_stream(spark, base_dir), root)
+
+
+def stream_hourly_totals_late(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream_hourly_totals_late")
+    return stream_hourly.run_to_end(spark, _document_stream(spark, base_dir), root)
