@@ -12,10 +12,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerframe.operators import calendar, countries, invoices, prices, products, quality, rankings
+from ledgerframe.operators import (
+    approx,
+    baskets,
+    calendar,
+    countries,
+    invoices,
+    models,
+    prices,
+    products,
+    quality,
+    rankings,
+)
 from ledgerframe.plans import export, imports, reports, store, workbook_imports
 from ledgerframe.schema import BINARY_FILE_SCHEMA, SHEET_ROW_SCHEMA
-from ledgerframe.session import new_work_dir
+from ledgerframe.session import new_work_dir, work_root
 from ledgerframe.sources import sheets, workbooks
 from ledgerframe.sources.lines import read_documents, read_lines
 from ledgerframe.streaming import aggregates as stream_aggregates
@@ -380,3 +391,52 @@ def stream_dedupe_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_hourly_totals_late(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream_hourly_totals_late")
     return stream_hourly.run_to_end(spark, _document_stream(spark, base_dir), root)
+
+
+# -- estimates, baskets and models ------------------------------------------------------
+
+def approx_distinct_customers_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_country(_lines(spark, base_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_price_quantiles(_lines(spark, base_dir))
+
+
+def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_top_products(_lines(spark, base_dir))
+
+
+def approx_invoice_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_invoice_total_quantiles(_lines(spark, base_dir))
+
+
+def sampled_lines_by_country(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    return approx.sample_lines_by_country(_documents(spark, base_dir), fraction, seed)
+
+
+def product_pairs(spark: SparkSession, base_dir: str, min_support: float = 0.01) -> DataFrame:
+    return baskets.product_pairs(_lines(spark, base_dir), min_support)
+
+
+def frequent_itemsets(spark: SparkSession, base_dir: str, min_support: float = 0.02) -> DataFrame:
+    return baskets.frequent_itemsets(_lines(spark, base_dir), min_support)
+
+
+def association_rules(
+    spark: SparkSession, base_dir: str, min_support: float = 0.02, min_confidence: float = 0.5
+) -> DataFrame:
+    return baskets.association_rules(_lines(spark, base_dir), min_support, min_confidence)
+
+
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.customer_segments(_lines(spark, base_dir))
+
+
+def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    work_root(spark)
+    return models.product_recommendations(_lines(spark, base_dir))
+
+
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.demand_forecast(_lines(spark, base_dir))
