@@ -12,6 +12,7 @@ with the same input and overwrites its own output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,44 +27,43 @@ MONEY = DecimalType(38, 6)
 
 @dataclass(frozen=True)
 class RunningReport:
-    """How one report is kept: its key, its running aggregates and how to present them."""
+    """How one report is kept: its key, its running aggregates and how to present them.
+
+    Columns are built by functions so that defining a report needs no session.
+    """
 
     key: str
-    aggregates: tuple
-    present: tuple
+    aggregates: Callable[[], list[Column]]
+    present: Callable[[], list[Column]]
     state_schema: StructType
 
 
-def _report(key, aggregates, present, fields) -> RunningReport:
-    return RunningReport(key, tuple(aggregates), tuple(present), StructType(fields))
-
-
-INVOICE_TOTALS = _report(
+INVOICE_TOTALS = RunningReport(
     "InvoiceNo",
-    [F.sum(line_amount()).cast(MONEY).alias("amount")],
-    [F.col("amount").cast("double").alias("Total")],
-    [StructField("InvoiceNo", StringType()), StructField("amount", MONEY)],
+    lambda: [F.sum(line_amount()).cast(MONEY).alias("amount")],
+    lambda: [F.col("amount").cast("double").alias("Total")],
+    StructType([StructField("InvoiceNo", StringType()), StructField("amount", MONEY)]),
 )
 
-PRODUCT_QUANTITIES = _report(
+PRODUCT_QUANTITIES = RunningReport(
     "StockCode",
-    [F.sum("Quantity").alias("Quantities")],
-    [F.col("Quantities")],
-    [StructField("StockCode", StringType()), StructField("Quantities", LongType())],
+    lambda: [F.sum("Quantity").alias("Quantities")],
+    lambda: [F.col("Quantities")],
+    StructType([StructField("StockCode", StringType()), StructField("Quantities", LongType())]),
 )
 
-CUSTOMER_SPEND = _report(
+CUSTOMER_SPEND = RunningReport(
     "CustomerID",
-    [F.sum(line_amount()).cast(MONEY).alias("amount")],
-    [F.round(F.col("amount"), 4).cast("double").alias("Total")],
-    [StructField("CustomerID", StringType()), StructField("amount", MONEY)],
+    lambda: [F.sum(line_amount()).cast(MONEY).alias("amount")],
+    lambda: [F.round(F.col("amount"), 4).cast("double").alias("Total")],
+    StructType([StructField("CustomerID", StringType()), StructField("amount", MONEY)]),
 )
 
-COUNTRY_COUNTS = _report(
+COUNTRY_COUNTS = RunningReport(
     "Country",
-    [F.count("Country").alias("Lines")],
-    [F.col("Lines")],
-    [StructField("Country", StringType()), StructField("Lines", LongType())],
+    lambda: [F.count("Country").alias("Lines")],
+    lambda: [F.col("Lines")],
+    StructType([StructField("Country", StringType()), StructField("Lines", LongType())]),
 )
 
 
@@ -71,7 +71,7 @@ def start_running_report(
     documents: DataFrame, report: RunningReport, result: ChangelogTable, checkpoint: str, available_now: bool = True
 ):
     """Start the streaming query that keeps ``report`` in ``result``; returns the query handle."""
-    running = documents.groupBy(report.key).agg(*report.aggregates)
+    running = documents.groupBy(report.key).agg(*report.aggregates())
     writer = (
         running.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -84,8 +84,7 @@ def start_running_report(
 def read_running_report(spark: SparkSession, report: RunningReport, result: ChangelogTable) -> DataFrame:
     """The current result: one row per key seen so far, presented as the batch report is."""
     current = result.read(report.state_schema)
-    present: list[Column] = list(report.present)
-    return current.select(report.key, *present)
+    return current.select(report.key, *report.present())
 
 
 def run_to_end(spark: SparkSession, documents: DataFrame, report: RunningReport, root: str) -> DataFrame:
