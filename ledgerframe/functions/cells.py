@@ -31,7 +31,7 @@ def trimmed(c: str | Column) -> Column:
 def is_blank(c: str | Column) -> Column:
     """True for null, empty or white-space-only text."""
     col = _col(c)
-    return col.isNull() | (trimmed(col) == "")
+    return col.isNull() | col.rlike(r"^\s*$")
 
 
 def text_cell(c: str | Column) -> Column:

@@ -28,28 +28,21 @@ def is_dayfirst_date(c: str | Column = "InvoiceDate") -> Column:
     return F.coalesce(_col(c).rlike(DAYFIRST_DATE_PATTERN), F.lit(False))
 
 
-def _part(c: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(c, pattern, group).cast("int")
-
-
-def _make(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    # A second of 60 would roll over into the next minute; it is not a valid reading.
-    return F.when(s < 60, F.try_make_timestamp(y, mo, d, h, mi, s))
-
-
 def invoice_time(c: str | Column = "InvoiceDate") -> Column:
-    """The invoice time as a timestamp, or null when the text is not an accepted spelling."""
+    """The invoice time as a timestamp, or null when the text is not an accepted spelling.
+
+    One anchored pattern checks the shape; the text (rearranged into ISO
+    order for the day-first spelling) is then cast, which yields null for
+    impossible dates and times such as 2023-02-30 or 24:00.
+    """
     t = _col(c)
-    iso = _make(*(_part(t, ISO_DATE_PATTERN, i) for i in range(1, 7)))
-    dayfirst = _make(
-        _part(t, DAYFIRST_DATE_PATTERN, 3),
-        _part(t, DAYFIRST_DATE_PATTERN, 2),
-        _part(t, DAYFIRST_DATE_PATTERN, 1),
-        _part(t, DAYFIRST_DATE_PATTERN, 4),
-        _part(t, DAYFIRST_DATE_PATTERN, 5),
-        F.lit(0),
+    dayfirst_as_iso = F.concat(
+        F.substring(t, 7, 4), F.lit("-"), F.substring(t, 4, 2), F.lit("-"), F.substring(t, 1, 2),
+        F.lit(" "), F.substring(t, 12, 5), F.lit(":00"),
+    )
+    return F.when(is_iso_date(t), t.try_cast("timestamp")).when(
+        is_dayfirst_date(t), dayfirst_as_iso.try_cast("timestamp")
     )
-    return F.when(is_iso_date(t), iso).when(is_dayfirst_date(t), dayfirst)
 
 
 # DuckDB spelling of invoice_time, used by the reference SQL of time-based reports.
