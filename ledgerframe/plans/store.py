@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.schema import LINE_COLUMNS, LINE_SCHEMA
+from ledgerframe.streaming.sinks import latest_per_key
 
 
 def append_lines(lines: DataFrame, path: str, format: str = "parquet", **options: str) -> None:
@@ -72,11 +73,7 @@ class MergeTable:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema.add(self.COMMIT, "long"))
-        log = reader.parquet(self.path)
-        columns = [c for c in log.columns if c != self.COMMIT]
-        latest = Window.partitionBy(*self.keys).orderBy(F.col(self.COMMIT).desc())
-        ranked = log.withColumn("__rn", F.row_number().over(latest))
-        return ranked.where(F.col("__rn") == 1).select(*columns)
+        return latest_per_key(reader.parquet(self.path), self.keys, self.COMMIT)
 
 
 _LINE_SELECT = (
