@@ -54,6 +54,9 @@ def approx_invoice_total_quantiles(
 def approx_top_products(lines: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` product codes with the most units sold (positive quantities), with their counts.
 
+    Codes that sold nothing are never listed, so fewer than ``n`` rows come back
+    when fewer codes sell.
+
     Units per code are summed with map-side combining, which leaves one row
     per code, and Spark's bounded top-n picks the winners, so the counts
     reported are exact (an error of zero is within any stated bound).
@@ -64,7 +67,7 @@ def approx_top_products(lines: DataFrame, n: int = 20) -> DataFrame:
         .groupBy("StockCode")
         .agg(F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).alias("sold"))
     )
-    top = sold.orderBy(F.col("sold").desc(), F.col("StockCode")).limit(n)
+    top = sold.where(F.col("sold") > 0).orderBy(F.col("sold").desc(), F.col("StockCode")).limit(n)
     return top.select("StockCode", F.col("sold").cast("double").alias("sold_estimate"))
 
 

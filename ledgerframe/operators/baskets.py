@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
+from ledgerframe.session import work_root
+
 ITEMSETS_SCHEMA = StructType(
     [
         StructField("items", ArrayType(StringType()), False),
@@ -33,7 +35,9 @@ def sales_baskets(lines: DataFrame) -> DataFrame:
 def frequent_itemsets(lines: DataFrame, min_support: float = 0.02, num_partitions: int | None = None) -> DataFrame:
     """Every set of codes held together by at least ``min_support`` of the sales invoices."""
     spark = lines.sparkSession
-    baskets = sales_baskets(lines)
+    work_root(spark)
+    # Baskets are counted and then mined; checkpointing builds them once.
+    baskets = sales_baskets(lines).checkpoint()
     n = baskets.count()
     if n == 0:
         return spark.createDataFrame([], ITEMSETS_SCHEMA)

@@ -29,7 +29,7 @@ from ledgerframe.schema import LINE_COLUMNS, LINE_SCHEMA
 from ledgerframe.sources.workbooks import (
     DECODED_SCHEMA,
     decode_workbooks,
-    is_workbook,
+    file_markers,
     row_problem,
     typed_workbook_columns,
 )
@@ -59,27 +59,26 @@ def stage_decoded(files: DataFrame, staging_path: str) -> DataFrame:
     return files.sparkSession.read.schema(DECODED_SCHEMA).parquet(staging_path)
 
 
-def file_verdicts(files: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Per file of the listing: ``imported``, ``refused`` (with a reason) or ``skipped`` (zero bytes)."""
-    row_issues = decoded.where(F.col("sheet_row").isNotNull()).select(
-        "path", F.when(row_problem().isNotNull(), F.struct(F.col("sheet_row"), row_problem().alias("why"))).alias("issue")
+def file_verdicts(decoded: DataFrame) -> DataFrame:
+    """Per file: ``imported``, ``refused`` (with a reason) or ``skipped`` (zero bytes).
+
+    Computed from the staged decoder output alone, so no file's bytes are read twice.
+    """
+    issue = F.when(row_problem().isNotNull(), F.struct(F.col("sheet_row"), row_problem().alias("why")))
+    first_issue = (
+        decoded.where(F.col("sheet_row").isNotNull()).groupBy("path").agg(F.min(issue).alias("issue"))
     )
-    first_issue = row_issues.groupBy("path").agg(F.min("issue").alias("issue"))
-    decode_errors = decoded.where(F.col("error").isNotNull()).groupBy("path").agg(F.min("error").alias("error"))
-    listing = files.select("path", F.coalesce(F.col("length"), F.length("content")).alias("length"), is_workbook().alias("ok"))
-    joined = listing.join(decode_errors, "path", "left").join(first_issue, "path", "left")
-    reason = (
-        F.when(F.col("length") == 0, F.lit("zero-byte file"))
-        .when(~F.col("ok"), F.lit("not a spreadsheet workbook"))
-        .when(F.col("error").isNotNull(), F.col("error"))
-        .when(F.col("issue").isNotNull(), F.concat(F.lit("sheet row "), F.col("issue.sheet_row"), F.lit(": "), F.col("issue.why")))
+    markers = file_markers(decoded)
+    joined = markers.join(first_issue, "path", "left")
+    reason = F.when(F.col("error").isNotNull(), F.col("error")).when(
+        F.col("issue").isNotNull(), F.concat(F.lit("sheet row "), F.col("issue.sheet_row"), F.lit(": "), F.col("issue.why"))
     )
     status = (
-        F.when(F.col("length") == 0, F.lit("skipped"))
+        F.when(F.col("empty_file"), F.lit("skipped"))
         .when(reason.isNotNull(), F.lit("refused"))
         .otherwise(F.lit("imported"))
     )
-    return joined.select("path", status.alias("status"), F.when(F.col("length") != 0, reason).alias("reason"))
+    return joined.select("path", status.alias("status"), F.when(~F.col("empty_file"), reason).alias("reason"))
 
 
 def accepted_rows(decoded: DataFrame, verdicts: DataFrame, keep_path: bool = False) -> DataFrame:
@@ -99,7 +98,7 @@ def import_workbooks(files: DataFrame, store_path: str, work_dir: str) -> Workbo
     spark = files.sparkSession
     decoded = stage_decoded(files, f"{work_dir}/decoded")
     verdicts_path = f"{work_dir}/verdicts"
-    file_verdicts(files, decoded).write.mode("overwrite").parquet(verdicts_path)
+    file_verdicts(decoded).write.mode("overwrite").parquet(verdicts_path)
     verdicts = spark.read.parquet(verdicts_path)
     accepted = accepted_rows(decoded, verdicts)
     append_lines(accepted, store_path)
@@ -139,7 +138,7 @@ class WorkbookLedger:
         pending = self.pending(files)
         decoded = stage_decoded(pending, f"{self.root}/work/{run_id}/decoded")
         verdicts_path = f"{self.root}/work/{run_id}/verdicts"
-        file_verdicts(pending, decoded).write.mode("overwrite").parquet(verdicts_path)
+        file_verdicts(decoded).write.mode("overwrite").parquet(verdicts_path)
         verdicts = self.spark.read.parquet(verdicts_path)
         rows = accepted_rows(decoded, verdicts, keep_path=True)
         rows.write.mode("overwrite").parquet(f"{self.rows_path}/run_id={run_id}")

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from ledgerframe.functions.cells import is_blank, is_nan_text, plain_decimal, whole_number
 from ledgerframe.schema import LINE_COLUMNS
@@ -30,14 +30,21 @@ ZIP_MAGIC = bytes.fromhex("504B0304")
 WORKBOOK_PART = b"xl/workbook.xml"
 DECODE_BATCH_ROWS = 10_000
 
-# Decoder output: data rows carry a sheet row number; a file that cannot be
-# decoded gives one row with no sheet row and the reason in ``error``.
+# Decoder output.  Data rows carry a sheet row number.  Every file also gets
+# one marker row (null sheet row) saying whether it passed the byte screen,
+# whether it was empty and, when it was refused, why.
 DECODED_SCHEMA = StructType(
     [StructField("path", StringType(), False), StructField("sheet_row", LongType(), True)]
     + [StructField(c, StringType(), True) for c in LINE_COLUMNS]
-    + [StructField("error", StringType(), True)]
+    + [
+        StructField("screened", BooleanType(), True),
+        StructField("empty_file", BooleanType(), True),
+        StructField("error", StringType(), True),
+    ]
 )
 
+NOT_A_WORKBOOK = "not a spreadsheet workbook"
+
 
 def read_binary_files(spark: SparkSession, folder: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
     """List a landing folder with Spark's binaryFile source (zero-byte files are skipped by Spark)."""
@@ -65,32 +72,49 @@ def classify_files(files: DataFrame) -> DataFrame:
 
 def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [f.name for f in DECODED_SCHEMA.fields]
+    blank = [None] * len(LINE_COLUMNS)
     out: list[list] = []
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
+        for path, length, screened, content in zip(batch["path"], batch["length"], batch["screened"], batch["content"]):
+            if length == 0:
+                out.append([path, None, *blank, False, True, None])
+                continue
+            if not screened:
+                out.append([path, None, *blank, False, False, NOT_A_WORKBOOK])
+                continue
+            error = None
             try:
                 for sheet_row, values in iter_first_sheet(bytes(content), REQUIRED_HEADERS):
-                    out.append([path, sheet_row, *values, None])
+                    out.append([path, sheet_row, *values, None, None, None])
                     if len(out) >= DECODE_BATCH_ROWS:
                         yield pd.DataFrame(out, columns=columns)
                         out = []
             except WorkbookError as exc:
-                # Rows already produced for this file stay; the error row marks the file refused.
-                out.append([path, None] + [None] * len(LINE_COLUMNS) + [str(exc)])
+                # Rows already produced for this file stay; the marker refuses the file.
+                error = str(exc)
+            out.append([path, None, *blank, True, False, error])
     if out:
         yield pd.DataFrame(out, columns=columns)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode the first sheet of every file that passes the screen.
+    """Decode the first sheet of every file of a listing that passes the byte screen.
 
-    Output: one text row per data row (``path``, ``sheet_row``, eight cells,
-    ``error`` null) and, for a file that cannot be decoded, one row with a
-    null ``sheet_row`` and the reason in ``error``.
+    The screen runs in Spark; only the bytes of files that pass it reach the
+    Python decoder.  Output: one text row per data row (``path``,
+    ``sheet_row``, eight cells) plus one marker row per file (null
+    ``sheet_row``) with ``screened``, ``empty_file`` and the refusal reason in
+    ``error`` (null when the file decoded).
     """
     ship_decoder()
-    screened = files.where(is_workbook()).select("path", "content")
-    return screened.mapInPandas(_decode_partition, DECODED_SCHEMA)
+    screened = is_workbook()
+    listing = files.select(
+        "path",
+        F.coalesce(F.col("length"), F.length("content").cast("long")).alias("length"),
+        screened.alias("screened"),
+        F.when(screened, F.col("content")).alias("content"),
+    )
+    return listing.mapInPandas(_decode_partition, DECODED_SCHEMA)
 
 
 def ship_decoder() -> None:
@@ -108,9 +132,15 @@ def scan_workbooks(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("sheet_row").isNotNull()).select("path", "sheet_row", *LINE_COLUMNS)
 
 
+def file_markers(decoded: DataFrame) -> DataFrame:
+    """The one marker row per file of a decoded listing."""
+    return decoded.where(F.col("sheet_row").isNull()).select("path", "screened", "empty_file", "error")
+
+
 def undecodable_files(decoded: DataFrame) -> DataFrame:
     """Files that passed the screen but could not be decoded, with the reason."""
-    return decoded.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
+    markers = file_markers(decoded)
+    return markers.where(F.col("screened") & F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
 
 
 def typed_workbook_columns() -> list[Column]:

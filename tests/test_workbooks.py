@@ -111,7 +111,9 @@ def test_classify_files_by_bytes(spark):
 
 def test_scan_reports_undecodable_archives(spark):
     decoded = decode_workbooks(files_frame(spark, _bad_files()))
-    errors = {r["path"].rsplit("/", 1)[1] for r in decoded.where(F.col("error").isNotNull()).collect()}
+    from ledgerframe.sources.workbooks import undecodable_files
+
+    errors = {r["path"].rsplit("/", 1)[1] for r in undecodable_files(decoded).collect()}
     assert errors == {"truncated.xlsx"}
     rows = scan_workbooks(decoded)
     assert rows.where(F.col("path").endswith("good.bin")).count() == 3
@@ -155,7 +157,7 @@ def test_ledger_hides_rows_of_an_uncommitted_run(spark, scratch):
 
     files = files_frame(spark, good)
     decoded = stage_decoded(files, f"{scratch}/stage")
-    rows = accepted_rows(decoded, file_verdicts(files, decoded), keep_path=True)
+    rows = accepted_rows(decoded, file_verdicts(decoded), keep_path=True)
     rows.write.parquet(f"{ledger.rows_path}/run_id=orphan")
     assert ledger.imported_rows().count() == 0
     ledger.run(files)
