@@ -440,3 +440,20 @@ def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.demand_forecast(_lines(spark, base_dir))
+
+
+# -- further reports ----------------------------------------------------------------
+
+def country_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.country_variants(_lines(spark, base_dir))
+
+
+def customer_churn(spark: SparkSession, base_dir: str, inactive_days: int = 90) -> DataFrame:
+    return calendar.customer_churn(_lines(spark, base_dir), inactive_days)
+
+
+def upload_delays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay between each workbook's newest invoice and its upload; decoded rows are staged once."""
+    files = _workbook_files(spark, base_dir)
+    decoded = workbook_imports.stage_decoded(files, f"{new_work_dir(spark, 'upload_delays')}/decoded")
+    return workbook_imports.upload_delays(files, decoded)

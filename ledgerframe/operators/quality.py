@@ -121,3 +121,29 @@ LINES_QUALITY_SUMMARY_SQL = (
     f"COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT {_CONTENT} FROM invoice_lines)) AS repeated_rows "
     "FROM invoice_lines"
 )
+
+
+def country_variants(lines: DataFrame) -> DataFrame:
+    """Country names written in more than one way, differing only in case or surrounding white space.
+
+    The key is the lower-cased, trimmed name; each key with two or more exact
+    spellings gives one row with the spellings in code-point order and the
+    number of lines under all of them.
+    """
+    named = lines.where(F.col("Country").isNotNull()).select(
+        F.lower(F.regexp_replace("Country", r"^\s+|\s+$", "")).alias("country_key"), "Country"
+    )
+    per = named.groupBy("country_key", "Country").agg(F.count(F.lit(1)).alias("__n"))
+    keys = per.groupBy("country_key").agg(
+        F.array_sort(F.collect_list("Country")).alias("spellings"),
+        F.sum("__n").alias("Lines"),
+    )
+    return keys.where(F.size("spellings") >= 2)
+
+
+COUNTRY_VARIANTS_SQL = (
+    "WITH per AS (SELECT lower(regexp_replace(Country, '^\\s+|\\s+$', '', 'g')) AS country_key, Country, "
+    "COUNT(*) AS n FROM invoice_lines WHERE Country IS NOT NULL GROUP BY 1, 2) "
+    "SELECT country_key, list_sort(list(Country)) AS spellings, CAST(SUM(n) AS BIGINT) AS Lines FROM per "
+    "GROUP BY country_key HAVING COUNT(*) >= 2"
+)

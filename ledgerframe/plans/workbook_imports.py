@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ledgerframe.functions.dates import invoice_time
 from ledgerframe.plans.store import append_lines
 from ledgerframe.schema import LINE_COLUMNS, LINE_SCHEMA
 from ledgerframe.sources.workbooks import (
@@ -164,3 +165,20 @@ class WorkbookLedger:
     def refused(self) -> DataFrame:
         """Refused paths with their reason."""
         return self.ledger().where(F.col("status") == "refused").select("path", "reason")
+
+
+def upload_delays(files: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Per decoded workbook: its upload time, the newest invoice time inside it and the delay in days.
+
+    Uploads can arrive weeks after the invoices they hold; this measures by
+    how much, per file, using the invoice times the sheet rows spell.
+    """
+    times = (
+        decoded.where(F.col("sheet_row").isNotNull())
+        .groupBy("path")
+        .agg(F.max(invoice_time()).alias("newest_invoice"), F.count(F.lit(1)).alias("rows"))
+    )
+    uploads = files.select("path", F.col("modificationTime").alias("uploaded"))
+    joined = uploads.join(times, "path", "inner")
+    delay = (F.unix_timestamp("uploaded") - F.unix_timestamp("newest_invoice")) / 86400.0
+    return joined.select("path", "uploaded", "newest_invoice", "rows", delay.alias("delay_days"))
