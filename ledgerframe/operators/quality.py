@@ -32,10 +32,29 @@ def _distinct_with_null(c: str):
     return (F.countDistinct(c) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))).cast("bigint")
 
 
+def _varies(c: str):
+    """True when ``c`` takes two or more values in the group, null counting as a value."""
+    col = F.col(c)
+    has_null = F.max(col.isNull().cast("int")) == 1
+    has_value = F.count(col) > 0
+    return (F.min(col) != F.max(col)) | (has_null & has_value)
+
+
 def invoice_conflicts(lines: DataFrame) -> DataFrame:
-    """Invoices whose lines disagree on customer, country or invoice date text."""
-    per = (
-        lines.where(F.col("InvoiceNo").isNotNull())
+    """Invoices whose lines disagree on customer, country or invoice date text.
+
+    A first pass finds the disagreeing invoices with min/max/null flags, which
+    combine on the map side into one row per invoice.  Exact distinct counts
+    are then taken only over the lines of those invoices, instead of
+    expanding every line once per counted column.
+    """
+    keyed = lines.where(F.col("InvoiceNo").isNotNull())
+    flags = keyed.groupBy("InvoiceNo").agg(
+        (_varies("CustomerID") | _varies("Country") | _varies("InvoiceDate")).alias("__conflict")
+    )
+    conflicting = flags.where(F.col("__conflict")).select("InvoiceNo")
+    return (
+        keyed.join(conflicting, "InvoiceNo", "left_semi")
         .groupBy("InvoiceNo")
         .agg(
             _distinct_with_null("CustomerID").alias("Customers"),
@@ -43,7 +62,6 @@ def invoice_conflicts(lines: DataFrame) -> DataFrame:
             _distinct_with_null("InvoiceDate").alias("Dates"),
         )
     )
-    return per.where((F.col("Customers") > 1) | (F.col("Countries") > 1) | (F.col("Dates") > 1))
 
 
 def customer_country_conflicts(lines: DataFrame) -> DataFrame:
