@@ -55,3 +55,24 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under :func:`work_root` for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def sizing_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Shuffle and scan settings for a job reading about ``input_bytes`` on ``total_cores`` cores.
+
+    Scans split files into 256 MiB partitions.  Shuffles start with roughly
+    one partition per GiB of input (at least three per core, at most 50,000):
+    the line reports shuffle far less than they read, because aggregates
+    combine on the map side, and AQE coalesces partitions that turn out small
+    and splits skewed ones in joins.  Broadcasts stay behind AQE's measured
+    size threshold.
+    """
+    gib = 1 << 30
+    shuffle_partitions = min(50_000, max(3 * total_cores, -(-input_bytes // gib)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1 << 30),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+    }
