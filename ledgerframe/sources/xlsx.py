@@ -26,7 +26,7 @@ import posixpath
 import re
 import zipfile
 from decimal import ROUND_HALF_UP, Decimal
-from xml.etree.ElementTree import XMLParser, fromstring, iterparse
+from xml.etree.ElementTree import XMLParser, iterparse
 
 # Built-in number formats that display dates or times (ECMA-376 Part 1, 18.8.30).
 BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
@@ -299,7 +299,6 @@ __all__ = [
     "REQUIRED_HEADERS",
     "WorkbookError",
     "first_sheet_rows",
-    "fromstring",
     "iter_first_sheet",
     "render_number",
     "render_serial_date",
