@@ -457,3 +457,7 @@ def upload_delays(spark: SparkSession, base_dir: str) -> DataFrame:
     files = _workbook_files(spark, base_dir)
     decoded = workbook_imports.stage_decoded(files, f"{new_work_dir(spark, 'upload_delays')}/decoded")
     return workbook_imports.upload_delays(files, decoded)
+
+
+def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prices.price_changes(_lines(spark, base_dir))

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from ledgerframe.functions.dates import INVOICE_TIME_SQL, invoice_time
 from ledgerframe.functions.money import price6
 from ledgerframe.operators._sql import PRICED_LINES_CTE
 
@@ -87,3 +88,42 @@ PRODUCT_PRICE_RANGES_SQL = (
     "SELECT StockCode, MIN(UnitPrice) AS MinPrice, MAX(UnitPrice) AS MaxPrice, "
     "COUNT(DISTINCT UnitPrice) AS DistinctPrices FROM invoice_lines GROUP BY StockCode"
 )
+
+
+def price_changes(lines: DataFrame) -> DataFrame:
+    """Days on which a product's usual unit price changed, with the old and new price.
+
+    A product's price on a day is the unit price on most of that day's lines
+    (ties to the lower price), over lines with a code, a price and a
+    readable invoice time.  Each day is compared with the product's previous
+    selling day; one row per change.  Lines reduce to one row per (code,
+    day) before the comparison, so the window per code spans at most one row
+    per calendar day of history, however much the product sells.
+    """
+    priced = lines.where(F.col("StockCode").isNotNull() & F.col("UnitPrice").isNotNull()).select(
+        "StockCode", F.to_date(invoice_time()).alias("day"), "UnitPrice"
+    )
+    counted = priced.where(F.col("day").isNotNull()).groupBy("StockCode", "day", "UnitPrice").agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    daily = counted.groupBy("StockCode", "day").agg(
+        F.min(F.struct((-F.col("__n")).alias("neg_lines"), F.col("UnitPrice").alias("p")))["p"].alias("price")
+    )
+    previous = F.lag("price").over(Window.partitionBy("StockCode").orderBy("day"))
+    with_previous = daily.withColumn("previous_price", previous)
+    changed = with_previous.where(F.col("previous_price").isNotNull() & (F.col("price") != F.col("previous_price")))
+    return changed.select(
+        "StockCode", "day", "previous_price", "price", (F.col("price") - F.col("previous_price")).alias("change")
+    )
+
+
+PRICE_CHANGES_SQL = (
+    f"WITH t AS (SELECT StockCode, CAST({INVOICE_TIME_SQL} AS DATE) AS day, UnitPrice FROM invoice_lines "
+    "WHERE StockCode IS NOT NULL AND UnitPrice IS NOT NULL), "
+    "c AS (SELECT StockCode, day, UnitPrice, COUNT(*) AS n FROM t WHERE day IS NOT NULL GROUP BY 1, 2, 3), "
+    "d AS (SELECT StockCode, day, UnitPrice AS price FROM (SELECT *, ROW_NUMBER() OVER "
+    "(PARTITION BY StockCode, day ORDER BY n DESC, UnitPrice) AS rn FROM c) WHERE rn = 1), "
+    "l AS (SELECT *, LAG(price) OVER (PARTITION BY StockCode ORDER BY day) AS previous_price FROM d) "
+    "SELECT StockCode, day, previous_price, price, price - previous_price AS change FROM l "
+    "WHERE previous_price IS NOT NULL AND price <> previous_price"
+)
