@@ -96,7 +96,7 @@ def price_changes(lines: DataFrame) -> DataFrame:
     A product's price on a day is the unit price on most of that day's lines
     (ties to the lower price), over lines with a code, a price and a
     readable invoice time.  Each day is compared with the product's previous
-    selling day; one row per change.  Lines reduce to one row per (code,
+    selling day; one row per change, the change taken at 6 decimal places.  Lines reduce to one row per (code,
     day) before the comparison, so the window per code spans at most one row
     per calendar day of history, however much the product sells.
     """
@@ -113,7 +113,11 @@ def price_changes(lines: DataFrame) -> DataFrame:
     with_previous = daily.withColumn("previous_price", previous)
     changed = with_previous.where(F.col("previous_price").isNotNull() & (F.col("price") != F.col("previous_price")))
     return changed.select(
-        "StockCode", "day", "previous_price", "price", (F.col("price") - F.col("previous_price")).alias("change")
+        "StockCode",
+        "day",
+        "previous_price",
+        "price",
+        (price6("price") - price6("previous_price")).cast("double").alias("change"),
     )
 
 
@@ -124,6 +128,7 @@ PRICE_CHANGES_SQL = (
     "d AS (SELECT StockCode, day, UnitPrice AS price FROM (SELECT *, ROW_NUMBER() OVER "
     "(PARTITION BY StockCode, day ORDER BY n DESC, UnitPrice) AS rn FROM c) WHERE rn = 1), "
     "l AS (SELECT *, LAG(price) OVER (PARTITION BY StockCode ORDER BY day) AS previous_price FROM d) "
-    "SELECT StockCode, day, previous_price, price, price - previous_price AS change FROM l "
+    "SELECT StockCode, day, previous_price, price, CAST(CAST(price AS DECIMAL(18,6)) "
+    "- CAST(previous_price AS DECIMAL(18,6)) AS DOUBLE) AS change FROM l "
     "WHERE previous_price IS NOT NULL AND price <> previous_price"
 )
