@@ -16,14 +16,20 @@ from ledgerframe.schema import LINE_COLUMNS, LINE_SCHEMA
 from ledgerframe.streaming.sinks import latest_per_key
 
 
-def append_lines(lines: DataFrame, path: str, format: str = "parquet", **options: str) -> None:
-    """Append the eight line columns to the table at ``path``; nothing is deduplicated."""
-    lines.select(*LINE_COLUMNS).write.format(format).mode("append").options(**options).save(path)
+def append_lines(lines: DataFrame, path: str | None = None, format: str = "parquet", **options: str) -> None:
+    """Append the eight line columns to the table at ``path``; nothing is deduplicated.
+
+    ``path`` may be omitted for sinks configured entirely by options.
+    """
+    writer = lines.select(*LINE_COLUMNS).write.format(format).mode("append").options(**options)
+    writer.save(path) if path is not None else writer.save()
 
 
-def read_store(spark: SparkSession, path: str, format: str = "parquet", **options: str) -> DataFrame:
+def read_store(spark: SparkSession, path: str | None = None, format: str = "parquet", **options: str) -> DataFrame:
     """Read a line table written by :func:`append_lines` with the fixed line schema."""
-    return spark.read.format(format).schema(LINE_SCHEMA).options(**options).load(path).select(*LINE_COLUMNS)
+    reader = spark.read.format(format).schema(LINE_SCHEMA).options(**options)
+    table = reader.load(path) if path is not None else reader.load()
+    return table.select(*LINE_COLUMNS)
 
 
 def store_lines_by_country(lines: DataFrame, path: str, mode: str = "append", max_records_per_file: int = 0) -> None:

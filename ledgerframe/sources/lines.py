@@ -14,19 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerframe.schema import DOCUMENT_SCHEMA, LINE_COLUMNS, LINE_SCHEMA
 
 
-def read_documents(spark: SparkSession, path: str, format: str = "parquet", **options: str) -> DataFrame:
-    """The stored documents: ``_id`` plus the eight line columns."""
-    return spark.read.format(format).schema(DOCUMENT_SCHEMA).options(**options).load(path)
+def _load(reader, path: str | None) -> DataFrame:
+    return reader.load(path) if path is not None else reader.load()
 
 
-def read_lines(spark: SparkSession, path: str, format: str = "parquet", **options: str) -> DataFrame:
+def read_documents(spark: SparkSession, path: str | None = None, format: str = "parquet", **options: str) -> DataFrame:
+    """The stored documents: ``_id`` plus the eight line columns.
+
+    ``path`` may be omitted for sources configured entirely by options (a
+    database connector, for instance).
+    """
+    return _load(spark.read.format(format).schema(DOCUMENT_SCHEMA).options(**options), path)
+
+
+def read_lines(spark: SparkSession, path: str | None = None, format: str = "parquet", **options: str) -> DataFrame:
     """The eight business columns of every stored line, values exactly as stored."""
     reader = spark.read.format(format).options(**options)
     if format in ("parquet", "json", "orc", "csv", "avro"):
         # Declaring the document schema keeps _id optional in the source and
         # lets the projection below prune it from the scan.
-        return reader.schema(DOCUMENT_SCHEMA).load(path).select(*LINE_COLUMNS)
-    return reader.schema(LINE_SCHEMA).load(path).select(*LINE_COLUMNS)
+        return _load(reader.schema(DOCUMENT_SCHEMA), path).select(*LINE_COLUMNS)
+    return _load(reader.schema(LINE_SCHEMA), path).select(*LINE_COLUMNS)
 
 
 def scan_documents(documents: DataFrame) -> DataFrame:

@@ -30,10 +30,24 @@ def typed_columns(rows: DataFrame) -> list:
     return cols
 
 
-def conform_lines(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Decoded sheet rows typed into the line schema, leniently, one output row per input row."""
+def conform_lines(rows: DataFrame, keys: list[str] | None = None, strict: bool = False) -> DataFrame:
+    """Decoded sheet rows typed into the line schema, one output row per input row.
+
+    Leniently (the default), cells that do not parse become null.  With
+    ``strict``, the first cell that breaks the strict rules stops the job
+    with an error naming its file, sheet row and value.
+    """
     keys = KEY_COLUMNS if keys is None else keys
-    return rows.select(*keys, *typed_columns(rows))
+    if not strict:
+        return rows.select(*keys, *typed_columns(rows))
+    where = F.concat_ws(" ", *[F.coalesce(F.col(k).cast("string"), F.lit("?")) for k in keys])
+    bad_quantity = F.concat(F.lit("invalid Quantity at "), where, F.lit(": "), F.coalesce(F.col("Quantity"), F.lit("blank")))
+    bad_price = F.concat(F.lit("invalid UnitPrice at "), where, F.lit(": "), F.col("UnitPrice"))
+    check = F.when(~quantity_ok("Quantity"), F.raise_error(bad_quantity)).when(
+        ~price_ok("UnitPrice"), F.raise_error(bad_price)
+    )
+    # A filter (unlike an unused column) cannot be pruned away, so every row is checked.
+    return rows.where(check.isNull()).select(*keys, *typed_columns(rows))
 
 
 def validate_sheet_rows(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:

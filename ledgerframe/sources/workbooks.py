@@ -70,7 +70,14 @@ def classify_files(files: DataFrame) -> DataFrame:
     return files.select("path", is_workbook().alias("is_workbook"))
 
 
-def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _decoder(sheet: int):
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _decode_partition(batches, sheet)
+
+    return decode
+
+
+def _decode_partition(batches: Iterator[pd.DataFrame], sheet: int = 0) -> Iterator[pd.DataFrame]:
     columns = [f.name for f in DECODED_SCHEMA.fields]
     blank = [None] * len(LINE_COLUMNS)
     out: list[list] = []
@@ -84,7 +91,7 @@ def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 continue
             error = None
             try:
-                for sheet_row, values in iter_first_sheet(bytes(content), REQUIRED_HEADERS):
+                for sheet_row, values in iter_first_sheet(bytes(content), REQUIRED_HEADERS, sheet):
                     out.append([path, sheet_row, *values, None, None, None])
                     if len(out) >= DECODE_BATCH_ROWS:
                         yield pd.DataFrame(out, columns=columns)
@@ -97,8 +104,8 @@ def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield pd.DataFrame(out, columns=columns)
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode the first sheet of every file of a listing that passes the byte screen.
+def decode_workbooks(files: DataFrame, sheet: int = 0) -> DataFrame:
+    """Decode the first sheet (or sheet number ``sheet``) of every file of a listing that passes the byte screen.
 
     The screen runs in Spark; only the bytes of files that pass it reach the
     Python decoder.  Output: one text row per data row (``path``,
@@ -114,7 +121,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
         screened.alias("screened"),
         F.when(screened, F.col("content")).alias("content"),
     )
-    return listing.mapInPandas(_decode_partition, DECODED_SCHEMA)
+    return listing.mapInPandas(_decoder(sheet), DECODED_SCHEMA)
 
 
 def ship_decoder() -> None:
@@ -132,6 +139,11 @@ def scan_workbooks(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("sheet_row").isNotNull()).select("path", "sheet_row", *LINE_COLUMNS)
 
 
+def read_workbooks(spark: SparkSession, path: str, sheet: int = 0, glob: str | None = None) -> DataFrame:
+    """Untyped rows of the first sheet of every workbook under ``path`` (see :func:`scan_workbooks`)."""
+    return scan_workbooks(decode_workbooks(read_binary_files(spark, path, glob), sheet))
+
+
 def file_markers(decoded: DataFrame) -> DataFrame:
     """The one marker row per file of a decoded listing."""
     return decoded.where(F.col("sheet_row").isNull()).select("path", "screened", "empty_file", "error")

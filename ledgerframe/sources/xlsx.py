@@ -205,9 +205,11 @@ def _cell_text(cell, shared: list[str], date_styles: set[int], date1904: bool):
     return render_number(value.strip())
 
 
-def iter_first_sheet(content: bytes, headers: list[str] = REQUIRED_HEADERS):
+def iter_first_sheet(content: bytes, headers: list[str] = REQUIRED_HEADERS, sheet: int = 0):
     """Yield ``(sheet_row, [cell text per header])`` for every data row of the first sheet.
 
+    ``sheet`` picks another sheet by its 0-based position in workbook order.
+
     Raises :class:`WorkbookError` when the archive or its parts cannot be
     read, or when the header row lacks or repeats one of ``headers``.
     Columns bind by header name; other columns are ignored.  Rows whose bound
@@ -220,15 +222,16 @@ def iter_first_sheet(content: bytes, headers: list[str] = REQUIRED_HEADERS):
             raise WorkbookError("archive has no xl/workbook.xml")
         workbook = _parse(zf.read("xl/workbook.xml"))
         date1904 = False
-        first_sheet_rid = None
+        sheet_rids = []
         for child in workbook.iter():
             name = _local(child.tag)
             if name == "workbookPr":
                 date1904 = (child.get("date1904") or "").lower() in ("1", "true")
-            elif name == "sheet" and first_sheet_rid is None:
-                first_sheet_rid = _attr(child, "id")
-        if first_sheet_rid is None:
-            raise WorkbookError("workbook lists no sheet")
+            elif name == "sheet":
+                sheet_rids.append(_attr(child, "id"))
+        if len(sheet_rids) <= sheet:
+            raise WorkbookError(f"workbook lists {len(sheet_rids)} sheets, no sheet {sheet}")
+        first_sheet_rid = sheet_rids[sheet]
         rels = _relationships(zf, "xl/workbook.xml")
         if first_sheet_rid not in rels:
             raise WorkbookError(f"first sheet relationship {first_sheet_rid} is missing")
@@ -290,9 +293,9 @@ def _bind_header(cells: dict[int, str | None], headers: list[str]) -> list[int]:
     return binding
 
 
-def first_sheet_rows(content: bytes, headers: list[str] = REQUIRED_HEADERS) -> list[tuple[int, list]]:
+def first_sheet_rows(content: bytes, headers: list[str] = REQUIRED_HEADERS, sheet: int = 0) -> list[tuple[int, list]]:
     """All data rows of the first sheet as a list (see :func:`iter_first_sheet`)."""
-    return list(iter_first_sheet(content, headers))
+    return list(iter_first_sheet(content, headers, sheet))
 
 
 __all__ = [

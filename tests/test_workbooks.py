@@ -162,3 +162,24 @@ def test_ledger_hides_rows_of_an_uncommitted_run(spark, scratch):
     assert ledger.imported_rows().count() == 0
     ledger.run(files)
     assert ledger.imported_rows().count() == 3
+
+
+def test_other_sheet_by_position():
+    content = workbook([header_row(), (2, ["1", "X", "d", ("n", "1"), "t", ("n", "1"), "c", "Peru"])], decoy_rows=[header_row()])
+    assert len(first_sheet_rows(content, sheet=0)) == 1
+    assert first_sheet_rows(content, sheet=1) == []
+    with pytest.raises(WorkbookError, match="no sheet 2"):
+        first_sheet_rows(content, sheet=2)
+
+
+def test_read_workbooks_from_a_folder(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/landing/2024")
+    for name, content in _bad_files():
+        with open(f"{scratch}/landing/2024/{name}", "wb") as fh:
+            fh.write(content)
+    from ledgerframe.sources.workbooks import read_workbooks
+
+    rows = read_workbooks(spark, f"{scratch}/landing")
+    assert rows.count() == 3 + 3 + 1
