@@ -21,6 +21,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 
 from ledgerframe.functions.money import line_amount
 from ledgerframe.streaming.sinks import ChangelogTable
+from ledgerframe.streaming.sources import start_with_state_partitions
 
 MONEY = DecimalType(38, 6)
 
@@ -87,9 +88,13 @@ def read_running_report(spark: SparkSession, report: RunningReport, result: Chan
     return current.select(report.key, *report.present())
 
 
-def run_to_end(spark: SparkSession, documents: DataFrame, report: RunningReport, root: str) -> DataFrame:
+def run_to_end(
+    spark: SparkSession, documents: DataFrame, report: RunningReport, root: str, state_partitions: int | None = None
+) -> DataFrame:
     """Process everything that has arrived (resuming from ``root``'s checkpoint) and return the result."""
     result = ChangelogTable(spark, f"{root}/result", [report.key])
-    query = start_running_report(documents, report, result, f"{root}/checkpoint")
+    query = start_with_state_partitions(
+        spark, state_partitions, lambda: start_running_report(documents, report, result, f"{root}/checkpoint")
+    )
     query.awaitTermination()
     return read_running_report(spark, report, result)

@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType
 
 from ledgerframe.functions.dates import invoice_time
 from ledgerframe.functions.money import line_amount
+from ledgerframe.streaming.sources import start_with_state_partitions
 
 
 def hourly_totals(documents: DataFrame, allowed_lateness: str = "2 days") -> DataFrame:
@@ -33,16 +34,21 @@ def hourly_totals(documents: DataFrame, allowed_lateness: str = "2 days") -> Dat
     )
 
 
-def run_to_end(spark: SparkSession, documents: DataFrame, root: str, allowed_lateness: str = "2 days") -> DataFrame:
+def run_to_end(
+    spark: SparkSession,
+    documents: DataFrame,
+    root: str,
+    allowed_lateness: str = "2 days",
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Process everything that has arrived and return the closed hours written so far."""
-    query = (
+    writer = (
         hourly_totals(documents, allowed_lateness)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", f"{root}/result")
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    start_with_state_partitions(spark, state_partitions, writer.start).awaitTermination()
     return spark.read.parquet(f"{root}/result")

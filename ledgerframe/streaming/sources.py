@@ -27,3 +27,23 @@ def read_document_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
+
+
+def start_with_state_partitions(spark: SparkSession, state_partitions: int | None, start):
+    """Run ``start()`` (which starts a streaming query) with a chosen number of state partitions.
+
+    A stateful query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when its checkpoint is created, and keeps
+    it for the checkpoint's life.  The setting is applied only while the query
+    starts (the query runs on its own copy of the session settings) and then
+    restored.  The default is the cluster's default parallelism: one state
+    partition per core.
+    """
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, before)
