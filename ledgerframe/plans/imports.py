@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerframe.functions.cells import price_ok, quantity_ok
 from ledgerframe.plans.store import append_lines
 from ledgerframe.schema import LINE_COLUMNS
 from ledgerframe.sources.sheets import conform_lines, validate_sheet_rows
@@ -28,10 +29,9 @@ class ImportResult:
 
 
 def quarantine(rows: DataFrame) -> DataFrame:
-    """Sheet rows that fail the strict rules, with their file, row number and the failing checks."""
-    checks = validate_sheet_rows(rows)
-    failing = checks.where(~(F.col("quantity_ok") & F.col("price_ok")))
-    return rows.join(failing, ["source_file", "sheet_row"], "inner")
+    """Sheet rows that fail the strict rules, with their file, row number, cells and the failing checks."""
+    checked = rows.select("*", quantity_ok("Quantity").alias("quantity_ok"), price_ok("UnitPrice").alias("price_ok"))
+    return checked.where(~(F.col("quantity_ok") & F.col("price_ok")))
 
 
 def file_verdicts(rows: DataFrame) -> DataFrame:
