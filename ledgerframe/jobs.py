@@ -461,3 +461,11 @@ def upload_delays(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return prices.price_changes(_lines(spark, base_dir))
+
+
+def import_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Import every uploaded workbook into a new store and report, per file, what happened."""
+    work = new_work_dir(spark, "import_summary")
+    result = workbook_imports.import_workbooks(_workbook_files(spark, base_dir), f"{work}/lines", work)
+    decoded = spark.read.schema(workbooks.DECODED_SCHEMA).parquet(f"{work}/decoded")
+    return workbook_imports.import_summary(decoded, result.verdicts)

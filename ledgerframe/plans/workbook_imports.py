@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerframe.functions.dates import invoice_time
+from ledgerframe.functions.money import line_amount, money_double
 from ledgerframe.plans.store import append_lines
 from ledgerframe.schema import LINE_COLUMNS, LINE_SCHEMA
 from ledgerframe.sources.workbooks import (
@@ -182,3 +183,21 @@ def upload_delays(files: DataFrame, decoded: DataFrame) -> DataFrame:
     joined = uploads.join(times, "path", "inner")
     delay = (F.unix_timestamp("uploaded") - F.unix_timestamp("newest_invoice")) / 86400.0
     return joined.select("path", "uploaded", "newest_invoice", "rows", delay.alias("delay_days"))
+
+
+def import_summary(decoded: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per file of a listing: status, reason, decoded data rows and the money total imported.
+
+    ``Total`` is the exact sum of line amounts of the file's typed rows when
+    the file is imported, and null when it is refused or skipped.
+    """
+    data = decoded.where(F.col("sheet_row").isNotNull())
+    typed = data.select("path", *typed_workbook_columns())
+    amounts = typed.groupBy("path").agg(
+        F.count(F.lit(1)).alias("Rows"), F.sum(line_amount()).alias("__total")
+    )
+    joined = verdicts.join(amounts, "path", "left")
+    total = F.when(F.col("status") == "imported", money_double(F.col("__total")))
+    return joined.select(
+        "path", "status", "reason", F.coalesce(F.col("Rows"), F.lit(0)).alias("Rows"), total.alias("Total")
+    )

@@ -183,3 +183,16 @@ def test_read_workbooks_from_a_folder(spark, scratch):
 
     rows = read_workbooks(spark, f"{scratch}/landing")
     assert rows.count() == 3 + 3 + 1
+
+
+def test_import_summary_per_file(spark, scratch):
+    from ledgerframe.plans.workbook_imports import import_summary
+
+    result = import_workbooks(files_frame(spark, _bad_files()), f"{scratch}/store", f"{scratch}/work")
+    decoded = spark.read.parquet(f"{scratch}/work/decoded")
+    got = {r["path"].rsplit("/", 1)[1]: (r["status"], r["Rows"], r["Total"]) for r in import_summary(decoded, result.verdicts).collect()}
+    # good.bin: 6 x 2.5 + 4 x 5 + 3 x 2.5 = 42.5
+    assert got["good.bin"] == ("imported", 3, 42.5)
+    assert got["fractional.xlsx"] == ("refused", 1, None)
+    assert got["empty.xlsx"] == ("skipped", 0, None)
+    assert got["text.xlsx"] == ("refused", 0, None)
