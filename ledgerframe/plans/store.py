@@ -35,12 +35,14 @@ def read_store(spark: SparkSession, path: str | None = None, format: str = "parq
 def store_lines_by_country(lines: DataFrame, path: str, mode: str = "append", max_records_per_file: int = 0) -> None:
     """Write lines to a table partitioned by exact ``Country`` (null gets the default partition).
 
-    Rows are not shuffled by country before writing: a single country may
-    hold a large share of all lines, and funnelling it into one task would
-    serialise the write.  Each task writes one file per country it holds;
-    ``max_records_per_file`` caps file size.
+    The ``rebalance`` hint shuffles rows by country and lets AQE size the
+    write tasks: a country holding a large share of all lines is split over
+    several tasks of the advisory partition size, and small countries are
+    coalesced, so each task writes few, well-sized files instead of one small
+    file per country per input split.  ``max_records_per_file`` caps file size.
     """
-    writer = lines.select(*LINE_COLUMNS).write.mode(mode).partitionBy("Country")
+    balanced = lines.select(*LINE_COLUMNS).hint("rebalance", "Country")
+    writer = balanced.write.mode(mode).partitionBy("Country")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.parquet(path)
