@@ -19,6 +19,35 @@ def line_amounts(lines: DataFrame) -> DataFrame:
     return lines.select("InvoiceNo", "StockCode", money_double(line_amount()).alias("Amount"))
 
 
+def invoice_sums(lines: DataFrame) -> DataFrame:
+    """Per exact ``InvoiceNo``: exact money amount, summed quantity and exact summed unit price.
+
+    One aggregate serves both :func:`invoice_totals` and
+    :func:`invoice_price_ratio`; a caller that needs both can compute it once.
+    """
+    return lines.groupBy("InvoiceNo").agg(
+        F.sum(line_amount()).alias("__amount"),
+        F.sum("Quantity").alias("Quantities"),
+        F.sum(price6()).alias("__prices"),
+    )
+
+
+def totals_from_sums(sums: DataFrame) -> DataFrame:
+    """Invoice money totals from :func:`invoice_sums`."""
+    return sums.select("InvoiceNo", money_double(F.col("__amount")).alias("Total"))
+
+
+def ratios_from_sums(sums: DataFrame) -> DataFrame:
+    """Summed prices over summed quantities from :func:`invoice_sums`; null on a zero or null sum."""
+    prices = money_double(F.col("__prices"))
+    return sums.select(
+        "InvoiceNo",
+        "Quantities",
+        prices.alias("Prices"),
+        F.try_divide(prices, F.col("Quantities").cast("double")).alias("Ratio"),
+    )
+
+
 def invoice_totals(lines: DataFrame) -> DataFrame:
     """Unrounded sum of line amounts per exact ``InvoiceNo`` (null is one group)."""
     return lines.groupBy("InvoiceNo").agg(money_double(F.sum(line_amount())).alias("Total"))
@@ -34,13 +63,7 @@ def invoice_price_ratio(lines: DataFrame) -> DataFrame:
         F.sum("Quantity").alias("Quantities"),
         F.sum(price6()).alias("__prices"),
     )
-    prices = money_double(F.col("__prices"))
-    return sums.select(
-        "InvoiceNo",
-        "Quantities",
-        prices.alias("Prices"),
-        F.try_divide(prices, F.col("Quantities").cast("double")).alias("Ratio"),
-    )
+    return ratios_from_sums(sums)
 
 
 def invoice_average_price(lines: DataFrame) -> DataFrame:

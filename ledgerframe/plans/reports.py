@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.operators import countries, invoices, prices, rankings
 from ledgerframe.plans.export import write_json_records
+from ledgerframe.session import work_root
 
 REPORT_NAMES = [
     "top_products",
@@ -21,13 +22,18 @@ REPORT_NAMES = [
 ]
 
 
-def service_reports(lines: DataFrame, country: str, width: float) -> dict[str, DataFrame]:
-    """The seven reports, by name, for one country and one price-bin width."""
+def service_reports(lines: DataFrame, country: str, width: float, invoice_sums: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The seven reports, by name, for one country and one price-bin width.
+
+    ``invoice_sums`` (from :func:`ledgerframe.operators.invoices.invoice_sums`)
+    lets the two per-invoice reports share one aggregate.
+    """
+    sums = invoices.invoice_sums(lines) if invoice_sums is None else invoice_sums
     return {
         "top_products": rankings.top_products(lines),
-        "invoice_totals": invoices.invoice_totals(lines),
+        "invoice_totals": invoices.totals_from_sums(sums),
         "top_customers": rankings.top_customers(lines, include_unknown=True),
-        "invoice_price_ratio": invoices.invoice_price_ratio(lines),
+        "invoice_price_ratio": invoices.ratios_from_sums(sums),
         "country_counts": countries.country_counts(lines),
         "country_product_distribution": countries.country_product_distribution(lines, country),
         "price_histogram": prices.price_histogram(lines, width),
@@ -35,8 +41,15 @@ def service_reports(lines: DataFrame, country: str, width: float) -> dict[str, D
 
 
 def write_report_records(lines: DataFrame, folder: str, country: str, width: float) -> None:
-    """Write each report as JSON lines into its own sub-folder of ``folder``."""
-    for name, report in service_reports(lines, country, width).items():
+    """Write each report as JSON lines into its own sub-folder of ``folder``.
+
+    The per-invoice aggregate behind two of the reports is checkpointed once
+    (to the session's checkpoint folder), so the lines are scanned for it
+    only once and a lost executor recomputes from the checkpoint.
+    """
+    work_root(lines.sparkSession)
+    sums = invoices.invoice_sums(lines).checkpoint()
+    for name, report in service_reports(lines, country, width, sums).items():
         write_json_records(report, f"{folder.rstrip('/')}/{name}")
 
 
