@@ -32,15 +32,7 @@ def sales_baskets(lines: DataFrame) -> DataFrame:
     return sales.groupBy("InvoiceNo").agg(F.array_sort(F.collect_set("StockCode")).alias("items"))
 
 
-def frequent_itemsets(lines: DataFrame, min_support: float = 0.02, num_partitions: int | None = None) -> DataFrame:
-    """Every set of codes held together by at least ``min_support`` of the sales invoices."""
-    spark = lines.sparkSession
-    work_root(spark)
-    # Baskets are counted and then mined; checkpointing builds them once.
-    baskets = sales_baskets(lines).checkpoint()
-    n = baskets.count()
-    if n == 0:
-        return spark.createDataFrame([], ITEMSETS_SCHEMA)
+def _frequent_itemsets_of(baskets: DataFrame, n: int, min_support: float, num_partitions: int | None = None) -> DataFrame:
     # A hair below the threshold so FP-Growth's ceil(min_support * n) never loses a
     # set sitting exactly on it; the exact test follows.
     fp = FPGrowth(itemsCol="items", minSupport=min_support * (1 - 1e-9), minConfidence=1.0)
@@ -53,6 +45,18 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.02, num_partition
     )
 
 
+def frequent_itemsets(lines: DataFrame, min_support: float = 0.02, num_partitions: int | None = None) -> DataFrame:
+    """Every set of codes held together by at least ``min_support`` of the sales invoices."""
+    spark = lines.sparkSession
+    work_root(spark)
+    # Baskets are counted and then mined; checkpointing builds them once.
+    baskets = sales_baskets(lines).checkpoint()
+    n = baskets.count()
+    if n == 0:
+        return spark.createDataFrame([], ITEMSETS_SCHEMA)
+    return _frequent_itemsets_of(baskets, n, min_support, num_partitions)
+
+
 def _pair_counter(codes: list[str]):
     """A ``mapInPandas`` function counting, per partition, the baskets that hold each pair of ``codes``."""
     index = {code: i for i, code in enumerate(codes)}
@@ -80,7 +84,7 @@ def _pair_counter(codes: list[str]):
     return count
 
 
-def product_pairs(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
+def product_pairs(lines: DataFrame, min_support: float = 0.01, max_dense_codes: int = 4096) -> DataFrame:
     """Pairs of codes on at least ``min_support`` of the sales invoices, ``item_a < item_b``.
 
     A pair can only be frequent if both codes are, and at most (average
@@ -88,7 +92,9 @@ def product_pairs(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
     size.  Each task multiplies the indicator matrix of its baskets over the
     frequent codes by its transpose (a dense matrix of that bounded width) and
     emits one partial count per pair; Spark sums the partial counts.  No row
-    is ever produced per pair of items inside a basket.
+    is ever produced per pair of items inside a basket.  When more than
+    ``max_dense_codes`` codes are frequent (a very low ``min_support``), the
+    pairs come from FP-Growth instead, which is exact too.
     """
     spark = lines.sparkSession
     work_root(spark)
@@ -107,6 +113,9 @@ def product_pairs(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
     frequent = sorted(r["item"] for r in singles.where(support(F.col("k")) >= min_support).select("item").collect())
     if len(frequent) < 2:
         return spark.createDataFrame([], schema)
+    if len(frequent) > max_dense_codes:
+        pairs = _frequent_itemsets_of(baskets, n, min_support).where(F.size("items") == 2)
+        return pairs.select(F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"), "invoices", "support")
     partial = baskets.select("items").mapInPandas(_pair_counter(frequent), "a long, b long, n long")
     counted = partial.groupBy("a", "b").agg(F.sum("n").alias("invoices")).where(support(F.col("invoices")) >= min_support)
     codes = spark.createDataFrame(list(enumerate(frequent)), "i long, code string")

@@ -76,3 +76,9 @@ def test_association_rules(lines):
     got = [(tuple(r["antecedent"]), r["consequent"], r["confidence"], r["lift"], r["support"])
            for r in baskets.association_rules(lines, 0.2, 0.5).collect()]
     assert_same_rows(got, expected)
+
+
+def test_pairs_fall_back_to_fp_growth_for_wide_code_sets(lines):
+    dense = sorted(tuple(r) for r in baskets.product_pairs(lines, 0.2).collect())
+    fallback = sorted(tuple(r) for r in baskets.product_pairs(lines, 0.2, max_dense_codes=1).collect())
+    assert dense == fallback and dense
