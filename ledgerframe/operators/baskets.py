@@ -3,8 +3,10 @@
 A basket is a sales invoice (number not starting with C or A) with its
 distinct product codes.  Frequent itemsets come from Spark's parallel
 FP-Growth, which grows conditional pattern trees per item group instead of
-enumerating item pairs inside baskets.  Support thresholds are applied
-exactly as ``invoices / baskets >= min_support`` on the counted result.
+enumerating item pairs inside baskets.  Frequent pairs alone are counted
+faster with co-occurrence matrices over the frequent codes, built per
+partition and summed by Spark.  Support thresholds are applied exactly as
+``invoices / baskets >= min_support`` on the counted result.
 """
 
 from __future__ import annotations
