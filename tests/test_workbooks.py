@@ -196,3 +196,23 @@ def test_import_summary_per_file(spark, scratch):
     assert got["fractional.xlsx"] == ("refused", 1, None)
     assert got["empty.xlsx"] == ("skipped", 0, None)
     assert got["text.xlsx"] == ("refused", 0, None)
+
+
+@pytest.mark.parametrize("cell_kind", ["shared", "inline"])
+def test_edge_rows_survive_a_workbook_and_lenient_typing(spark, cell_kind):
+    from ledgerframe.sources.sheets import conform_lines
+    from ledgerframe.sources.workbooks import decode_workbooks, scan_workbooks
+    from tests.edge_rows import EDGE_ROWS
+
+    def cell(value, column):
+        if value is None:
+            return None
+        if column in ("Quantity", "UnitPrice"):
+            return ("n", repr(value) if isinstance(value, float) else str(value))
+        return ("s", value) if cell_kind == "shared" else value
+
+    rows = [header_row()] + [(i + 2, [cell(v, c) for v, c in zip(r, HEADER)]) for i, r in enumerate(EDGE_ROWS)]
+    files = files_frame(spark, [("edge.xlsx", workbook(rows))])
+    scanned = scan_workbooks(decode_workbooks(files)).withColumnRenamed("path", "source_file")
+    typed = conform_lines(scanned).drop("source_file", "sheet_row")
+    assert sorted(map(tuple, typed.collect()), key=str) == sorted(EDGE_ROWS, key=str)
