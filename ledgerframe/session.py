@@ -37,19 +37,22 @@ def build_session(master: str | None = None, app_name: str = "ledgerframe", **co
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for tables written by jobs.
+    """The shared folder for tables written by jobs, also used as the checkpoint folder.
 
     It is the cluster's ``spark.checkpoint.dir``.  When the session names none
-    (a local run), the folder is set under ``spark.sql.warehouse.dir`` so that
-    checkpoints and job tables land in the same managed place.
+    (a local run), a folder under ``spark.sql.warehouse.dir`` is used, so that
+    checkpoints and job tables land in the same managed place.  Either way the
+    context's checkpoint folder is set, so ``DataFrame.checkpoint()`` works.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_ledgerframe_work"
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerframe_work"
+    sc.setCheckpointDir(root)
+    return (sc.getCheckpointDir() or root).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
