@@ -447,6 +447,10 @@ def country_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.country_variants(_lines(spark, base_dir))
 
 
+def customer_home_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.customer_home_country(_lines(spark, base_dir))
+
+
 def customer_churn(spark: SparkSession, base_dir: str, inactive_days: int = 90) -> DataFrame:
     return calendar.customer_churn(_lines(spark, base_dir), inactive_days)
 

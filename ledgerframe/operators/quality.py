@@ -165,3 +165,38 @@ COUNTRY_VARIANTS_SQL = (
     "SELECT country_key, list_sort(list(Country)) AS spellings, CAST(SUM(n) AS BIGINT) AS Lines FROM per "
     "GROUP BY country_key HAVING COUNT(*) >= 2"
 )
+
+
+def customer_home_country(lines: DataFrame) -> DataFrame:
+    """One home country per known customer: the exact country value on most of their lines.
+
+    Ties go to the smallest country text in code-point order.  ``Countries``
+    counts the customer's distinct non-null countries and ``HomeShare`` is the
+    fraction of their country-bearing lines under the home country.  Lines
+    reduce to one row per (customer, country) first, so the largest account
+    is combined on the map side.
+    """
+    per = (
+        lines.where(F.col("CustomerID").isNotNull() & F.col("Country").isNotNull())
+        .groupBy("CustomerID", "Country")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    best = F.min(F.struct((-F.col("__n")).alias("neg_lines"), F.col("Country").alias("c")))
+    home = per.groupBy("CustomerID").agg(
+        best.alias("__best"), F.count(F.lit(1)).alias("Countries"), F.sum("__n").alias("__lines")
+    )
+    return home.select(
+        "CustomerID",
+        F.col("__best.c").alias("HomeCountry"),
+        "Countries",
+        (-F.col("__best.neg_lines") / F.col("__lines")).alias("HomeShare"),
+    )
+
+
+CUSTOMER_HOME_COUNTRY_SQL = (
+    "WITH per AS (SELECT CustomerID, Country, COUNT(*) AS n FROM invoice_lines "
+    "WHERE CustomerID IS NOT NULL AND Country IS NOT NULL GROUP BY 1, 2), "
+    "r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY CustomerID ORDER BY n DESC, Country) AS rn, "
+    "COUNT(*) OVER (PARTITION BY CustomerID) AS Countries, SUM(n) OVER (PARTITION BY CustomerID) AS total FROM per) "
+    "SELECT CustomerID, Country AS HomeCountry, Countries, n / total AS HomeShare FROM r WHERE rn = 1"
+)
