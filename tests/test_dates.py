@@ -4,7 +4,6 @@ import datetime as dt
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerframe.functions.dates import INVOICE_TIME_SQL, invoice_time
 

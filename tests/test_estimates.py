@@ -5,7 +5,6 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerframe.operators import approx, invoices
 from ledgerframe.sources.lines import read_documents, read_lines
