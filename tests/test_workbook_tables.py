@@ -69,3 +69,14 @@ def test_scan_workbooks_matches_plain_reading(spark, data_root, folder):
                 pass
     got = [tuple(x) for x in jobs.scan_workbooks(spark, base).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_classify_files_matches_byte_check(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    expected = {
+        r["path"]: bytes(r["content"]).startswith(b"PK\x03\x04") and b"xl/workbook.xml" in bytes(r["content"])
+        for r in spark.read.parquet(f"{base}/workbook_files.parquet").collect()
+    }
+    got = {r["path"]: r["is_workbook"] for r in jobs.classify_files(spark, base).collect()}
+    assert got == expected
