@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.schema import LINE_COLUMNS, LINE_SCHEMA
-from ledgerframe.streaming.sinks import latest_per_key
+from ledgerframe.streaming.sinks import latest_base, latest_per_key, mark_base
 
 
 def append_lines(lines: DataFrame, path: str | None = None, format: str = "parquet", **options: str) -> None:
@@ -62,7 +62,8 @@ class MergeTable:
     merge costs only the size of its input.  Reading keeps, per key, the row
     of the latest commit: a replaced key shows its new row, a new key appears,
     and no key is ever deleted.  Merging the same rows again changes nothing
-    that a reader sees.
+    that a reader sees.  :meth:`compact` folds the log into one commit so that
+    reads stop scanning the history.
     """
 
     COMMIT = "commit_ns"
@@ -81,7 +82,23 @@ class MergeTable:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema.add(self.COMMIT, "long"))
-        return latest_per_key(reader.parquet(self.path), self.keys, self.COMMIT)
+        log = reader.parquet(self.path)
+        base = latest_base(self.spark, self.path)
+        if base is not None:
+            # Commits before the latest compaction are folded into it; partition pruning skips them.
+            log = log.where(F.col(self.COMMIT) >= F.lit(base))
+        return latest_per_key(log, self.keys, self.COMMIT)
+
+    def compact(self) -> None:
+        """Fold every commit so far into one new commit; later reads skip the older ones.
+
+        Nothing is deleted.  If compaction stops before its marker is written,
+        the new commit only repeats the current rows and reads stay correct.
+        """
+        commit = time.time_ns()
+        current = self.read().withColumn(self.COMMIT, F.lit(commit))
+        current.write.mode("append").partitionBy(self.COMMIT).parquet(self.path)
+        mark_base(self.spark, self.path, commit)
 
 
 _LINE_SELECT = (

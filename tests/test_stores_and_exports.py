@@ -73,3 +73,40 @@ def test_report_records_hold_every_report_row(spark, scratch):
         assert sorted(by_report[name], key=str) == sorted(want, key=str), name
         for rec in by_report[name]:
             assert list(rec) == [c for c in df.columns if c in rec]
+
+
+def test_merge_table_compaction_keeps_the_view_and_prunes_history(spark, scratch):
+    from ledgerframe.schema import SHEET_ROW_SCHEMA
+    from ledgerframe.sources.sheets import conform_lines
+
+    def rows(*items):
+        return conform_lines(spark.createDataFrame(
+            [("f", r, "1", code, "d", "1", "t", "1", "c", "X") for r, code in items], SHEET_ROW_SCHEMA))
+
+    table = store.MergeTable(spark, f"{scratch}/m", ["source_file", "sheet_row"])
+    table.merge(rows((2, "A"), (3, "B")))
+    table.merge(rows((3, "B2")))
+    before = sorted(map(tuple, table.read().collect()))
+    table.compact()
+    assert sorted(map(tuple, table.read().collect())) == before
+    plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(commit_ns" in plan
+    table.merge(rows((4, "C"), (2, "A2")))
+    got = {(r["sheet_row"], r["StockCode"]) for r in table.read().collect()}
+    assert got == {(2, "A2"), (3, "B2"), (4, "C")}
+
+
+def test_changelog_compaction(spark, scratch):
+    from ledgerframe.streaming.sinks import ChangelogTable
+
+    log = ChangelogTable(spark, f"{scratch}/c", ["k"])
+    log.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long"), 0)
+    log.write_batch(spark.createDataFrame([("a", 5)], "k string, v long"), 1)
+    log.compact()
+    assert sorted(map(tuple, log.read().collect())) == [("a", 5), ("b", 2)]
+    # The stream goes on with its own batch numbers; a replay of batch 1 changes nothing.
+    log.write_batch(spark.createDataFrame([("c", 7), ("b", 3)], "k string, v long"), 2)
+    log.write_batch(spark.createDataFrame([("a", 5)], "k string, v long"), 1)
+    assert sorted(map(tuple, log.read().collect())) == [("a", 5), ("b", 3), ("c", 7)]
+    log.compact()
+    assert sorted(map(tuple, log.read().collect())) == [("a", 5), ("b", 3), ("c", 7)]
