@@ -32,6 +32,7 @@ from ledgerframe.sources.workbooks import (
     DECODED_SCHEMA,
     decode_workbooks,
     file_markers,
+    read_binary_files,
     row_problem,
     typed_workbook_columns,
 )
@@ -151,6 +152,25 @@ class WorkbookLedger:
         entries.coalesce(1).write.mode("append").parquet(self.ledger_path)
         return run_id
 
+    def run_folder(self, folder: str, glob: str | None = None, max_files: int = 100_000) -> str | None:
+        """Import new files of a landing folder, reading the bytes of new files only.
+
+        The folder is listed without file contents (Spark's binaryFile source
+        reads bytes only when they are selected), the listing is matched
+        against the ledger, and only the paths not seen before are read.  At
+        most ``max_files`` new paths are taken per run, in path order; the
+        next run takes the rest, so a large backlog is imported in bounded
+        steps without ever skipping a file.  Returns the run id, or None when
+        nothing is new.
+        """
+        listing = read_binary_files(self.spark, folder, glob).select("path")
+        new = listing.join(self.ledger().select("path"), "path", "left_anti")
+        paths = [r["path"] for r in new.orderBy("path").limit(max_files).collect()]
+        if not paths:
+            return None
+        files = self.spark.read.format("binaryFile").load(paths)
+        return self.run(files)
+
     def imported_rows(self) -> DataFrame:
         """Rows of committed imports, each file's rows from the run that committed it."""
         schema = StructType([StructField("path", StringType(), True)] + LINE_SCHEMA.fields).add("run_id", StringType())

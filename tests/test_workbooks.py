@@ -216,3 +216,26 @@ def test_edge_rows_survive_a_workbook_and_lenient_typing(spark, cell_kind):
     scanned = scan_workbooks(decode_workbooks(files)).withColumnRenamed("path", "source_file")
     typed = conform_lines(scanned).drop("source_file", "sheet_row")
     assert sorted(map(tuple, typed.collect()), key=str) == sorted(EDGE_ROWS, key=str)
+
+
+def test_ledger_runs_over_a_folder_in_bounded_steps(spark, scratch):
+    import os
+
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    files = [f for f in _bad_files() if f[1]]
+    for name, content in files[:4]:
+        with open(f"{landing}/{name}", "wb") as fh:
+            fh.write(content)
+    ledger = WorkbookLedger(spark, f"{scratch}/ledger")
+    assert ledger.run_folder(landing, max_files=3) is not None
+    assert ledger.run_folder(landing, max_files=3) is not None
+    assert ledger.run_folder(landing, max_files=3) is None
+    # New uploads arrive between runs.
+    for name, content in files[4:]:
+        with open(f"{landing}/{name}", "wb") as fh:
+            fh.write(content)
+    ledger.run_folder(landing)
+    assert ledger.run_folder(landing) is None
+    assert ledger.imported_rows().count() == 6
+    assert ledger.ledger().count() == len(files)
