@@ -135,8 +135,15 @@ def ship_decoder() -> None:
 
 
 def scan_workbooks(decoded: DataFrame) -> DataFrame:
-    """The untyped data rows of decoded workbooks: path, sheet row and eight text cells."""
-    return decoded.where(F.col("sheet_row").isNotNull()).select("path", "sheet_row", *LINE_COLUMNS)
+    """The untyped data rows of workbooks that decoded cleanly: path, sheet row and eight text cells.
+
+    A file whose sheet breaks part-way gives no rows at all: rows the decoder
+    streamed out before the failure are dropped by a semi-join with the
+    per-file markers (one row per file, small enough for AQE to broadcast).
+    """
+    clean = decoded.where(F.col("sheet_row").isNull() & F.col("screened") & F.col("error").isNull()).select("path")
+    rows = decoded.where(F.col("sheet_row").isNotNull()).join(clean, "path", "left_semi")
+    return rows.select("path", "sheet_row", *LINE_COLUMNS)
 
 
 def read_workbooks(spark: SparkSession, path: str, sheet: int = 0, glob: str | None = None) -> DataFrame:

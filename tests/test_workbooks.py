@@ -239,3 +239,26 @@ def test_ledger_runs_over_a_folder_in_bounded_steps(spark, scratch):
     assert ledger.run_folder(landing) is None
     assert ledger.imported_rows().count() == 6
     assert ledger.ledger().count() == len(files)
+
+
+def test_sheet_broken_part_way_gives_no_rows(spark):
+    import io
+
+    from ledgerframe.sources.workbooks import decode_workbooks, scan_workbooks, undecodable_files
+
+    good = workbook(GOOD_ROWS)
+    # Made-up damage for the test: the sheet XML is cut off after its first data row.
+    src = zipfile.ZipFile(io.BytesIO(good))
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        for name in src.namelist():
+            data = src.read(name)
+            if name == "xl/worksheets/sheet1.xml":
+                data = data[: data.index(b'<row r="3"')] + b"<row"
+            z.writestr(name, data)
+    decoded = decode_workbooks(files_frame(spark, [("broken.xlsx", out.getvalue()), ("good.xlsx", good)]))
+    assert decoded.where(F.col("path").endswith("broken.xlsx") & F.col("sheet_row").isNotNull()).count() >= 1
+    rows = scan_workbooks(decoded)
+    assert rows.where(F.col("path").endswith("broken.xlsx")).count() == 0
+    assert rows.where(F.col("path").endswith("good.xlsx")).count() == 3
+    assert [r["path"].rsplit("/", 1)[1] for r in undecodable_files(decoded).collect()] == ["broken.xlsx"]
