@@ -34,6 +34,7 @@ from ledgerframe.sources.workbooks import (
     file_markers,
     read_binary_files,
     row_problem,
+    scan_workbooks,
     typed_workbook_columns,
 )
 
@@ -195,7 +196,7 @@ def upload_delays(files: DataFrame, decoded: DataFrame) -> DataFrame:
     how much, per file, using the invoice times the sheet rows spell.
     """
     times = (
-        decoded.where(F.col("sheet_row").isNotNull())
+        scan_workbooks(decoded)
         .groupBy("path")
         .agg(F.max(invoice_time()).alias("newest_invoice"), F.count(F.lit(1)).alias("rows"))
     )
@@ -211,8 +212,7 @@ def import_summary(decoded: DataFrame, verdicts: DataFrame) -> DataFrame:
     ``Total`` is the exact sum of line amounts of the file's typed rows when
     the file is imported, and null when it is refused or skipped.
     """
-    data = decoded.where(F.col("sheet_row").isNotNull())
-    typed = data.select("path", *typed_workbook_columns())
+    typed = scan_workbooks(decoded).select("path", *typed_workbook_columns())
     amounts = typed.groupBy("path").agg(
         F.count(F.lit(1)).alias("Rows"), F.sum(line_amount()).alias("__total")
     )
