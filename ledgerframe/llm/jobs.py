@@ -6,7 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerframe.llm import packing, repeated_lines, simhash, token_counts, token_files
+from ledgerframe.llm import (
+    benchmark_leaks,
+    languages,
+    packing,
+    quality_rules,
+    repeated_lines,
+    simhash,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from ledgerframe.session import new_work_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -17,6 +27,10 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
 def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -47,3 +61,27 @@ def repeated_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents by near-equal SimHash fingerprints."""
     return simhash.near_duplicates(_documents(spark, folder), shingle_words=3, max_distance=2)
+
+
+def benchmark_leaks_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the benchmark items that leaked into documents."""
+    return benchmark_leaks.find_leaks(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of all documents, learned from the labelled ones."""
+    docs = _documents(spark, folder)
+    return languages.identify_languages(docs, languages.fit_languages(docs))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure all documents and judge them by rules whose cutoffs the labels justify."""
+    path = new_work_dir(spark, "quality-measures")
+    quality_rules.with_measures(_documents(spark, folder)).write.parquet(path)
+    measured = spark.read.schema(f"doc_id bigint, {quality_rules.MEASURES}").parquet(path)
+    return quality_rules.apply_rules(measured, quality_rules.select_cutoffs(measured, _labels(spark, folder)))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity, learned from the labelled ones."""
+    return toxicity.score_toxicity(_documents(spark, folder), _labels(spark, folder))
