@@ -185,7 +185,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text"))
-    table = spark.sparkContext.broadcast(EvidenceTable(run_evidence(count_runs(texts.join(known, "doc_id")))))
+    # The labels grow with the texts, so they meet by a shuffle at every size.
+    labelled = texts.join(known.hint("merge"), "doc_id")
+    table = spark.sparkContext.broadcast(EvidenceTable(run_evidence(count_runs(labelled))))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
