@@ -13,6 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerframe.session import work_root
+
 _SPACE = " \t\n\x0b\x0c\r"
 _LINES, _DROPPED = "lines", "dropped"
 
@@ -30,7 +32,9 @@ def _marked(docs: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
     keys = lines.withColumn("key", F.btrim("line", F.lit(_SPACE))).where(F.char_length("key") >= min_chars)
     hashed = keys.select("doc_id", "text_hash", "position", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
     found = hashed.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first_id"))
-    repeated = found.where(F.col("documents") >= min_documents).drop("documents")
+    # Stored apart, so that the join reads two plain shuffles and can split a line that very many documents share.
+    work_root(docs.sparkSession)
+    repeated = found.where(F.col("documents") >= min_documents).drop("documents").checkpoint()
     losses = hashed.join(repeated, ["h1", "h2"]).where(F.col("doc_id") != F.col("first_id"))
     losses = losses.groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias(_DROPPED))
     losses = losses.withColumnsRenamed({"doc_id": "lost_id", "text_hash": "lost_hash"})
