@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 LEAF_BYTES = 1 << 16
 FAN_OUT_BITS = 6
-LEVELS = 4  # one range of the top level covers 16 GiB
+LEVELS = 3  # one range of the top level covers 256 MiB
 
 
 def warc_records(pages: DataFrame, files: int, date: str) -> DataFrame:
@@ -80,8 +80,7 @@ def audit_replicas(one: DataFrame, other: DataFrame) -> DataFrame:
             below = [F.col("file") == F.col("in_file"), F.shiftright("range", FAN_OUT_BITS) == F.col("in_range")]
             parents = suspects.withColumnsRenamed({"file": "in_file", "range": "in_range"})
             left, right = left.join(parents, below, "left_semi"), right.join(parents, below, "left_semi")
-        suspects = left.join(right, ["file", "range"], "full").where(~F.col("a").eqNullSafe(F.col("b"))).select("file", "range")
-    suspects = suspects.checkpoint()
+        suspects = left.join(right, ["file", "range"], "full").where(~F.col("a").eqNullSafe(F.col("b"))).select("file", "range").checkpoint()
     within = [s.withColumn("range", F.floor(F.col("offset") / LEAF_BYTES)).join(suspects, ["file", "range"], "left_semi").drop("range") for s in sides]
     renamed = within[1].withColumnsRenamed({"length": "other_length", "hash": "other_hash"})
     return within[0].join(renamed, ["file", "offset"], "full").where(~F.col("hash").eqNullSafe(F.col("other_hash")))
