@@ -3,15 +3,16 @@
 ``InvoiceDate`` is stored as text in two spellings: ``yyyy-MM-dd HH:mm:ss``
 and ``dd/MM/yyyy HH:mm``.  Only text that reads exactly one of those gives a
 time; anything else (other spellings, impossible dates, null) gives none.
-Times are wall-clock values interpreted in the session time zone.
+Times are wall-clock values without a zone; reports cast them to timestamps only
+where they return them.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The two accepted spellings of InvoiceDate, as anchored regular expressions.
-ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-DAYFIRST_DATE_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+DAYFIRST_DATE_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -29,7 +30,7 @@ def is_dayfirst_date(c: str | Column = "InvoiceDate") -> Column:
 
 
 def invoice_time(c: str | Column = "InvoiceDate") -> Column:
-    """The invoice time as a timestamp, or null when the text is not an accepted spelling.
+    """The invoice time as a timestamp without zone, or null when the text is not an accepted spelling.
 
     One anchored pattern checks the shape; the text (rearranged into ISO
     order for the day-first spelling) is then cast, which yields null for
@@ -40,8 +41,8 @@ def invoice_time(c: str | Column = "InvoiceDate") -> Column:
         F.substring(t, 7, 4), F.lit("-"), F.substring(t, 4, 2), F.lit("-"), F.substring(t, 1, 2),
         F.lit(" "), F.substring(t, 12, 5), F.lit(":00"),
     )
-    return F.when(is_iso_date(t), t.try_cast("timestamp")).when(
-        is_dayfirst_date(t), dayfirst_as_iso.try_cast("timestamp")
+    return F.when(is_iso_date(t), t.try_cast("timestamp_ntz")).when(
+        is_dayfirst_date(t), dayfirst_as_iso.try_cast("timestamp_ntz")
     )
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
-PRICE_TYPE = DecimalType(18, 6)
+# Wide enough for any price that a store holds by mistake; the exact products and sums keep 6 decimal places.
+PRICE_TYPE = DecimalType(38, 6)
 QUANTITY_TYPE = DecimalType(20, 0)
 
 
 def price6(price: str | Column = "UnitPrice") -> Column:
-    """The unit price at 6 decimal places (decimal(18,6)); null stays null."""
+    """The unit price at 6 decimal places (decimal(38,6)); null stays null."""
     c = F.col(price) if isinstance(price, str) else price
     return c.cast(PRICE_TYPE)
 

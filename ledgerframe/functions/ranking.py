@@ -52,4 +52,4 @@ def top_k_with_ties(df: DataFrame, measure: str, k: int, rank_col: str = "rank")
         F.col(measure).alias("__v"),
         (F.coalesce(F.sum("__n").over(w), F.lit(0)) + 1).cast("bigint").alias(rank_col),
     )
-    return kept.join(F.broadcast(ranks), kept[measure] == ranks["__v"], "inner").drop("__v")
+    return kept.join(ranks, kept[measure] == ranks["__v"], "inner").drop("__v")

@@ -406,7 +406,8 @@ def import_new_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- streams ----------------------------------------------------------------------
 
 def _document_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_document_stream(spark, base_dir.rstrip("/"), file_glob="invoice_lines.parquet")
+    # The pattern matches this one name, whether it is a file or a folder of part files.
+    return read_document_stream(spark, f"{base_dir.rstrip('/')}/invoice_lines.parque[t]")
 
 
 def stream_invoice_totals(spark: SparkSession, base_dir: str) -> DataFrame:

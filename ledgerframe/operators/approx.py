@@ -16,16 +16,16 @@ from ledgerframe.schema import LINE_COLUMNS
 
 PRICE_QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 INVOICE_TOTAL_QUANTILES = [0.5, 0.9, 0.99]
-# Relative standard deviation of the distinct-count sketch; errors beyond five of them are vanishingly rare.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the distinct-count sketch's size; small groups are counted exactly, large ones within about 2%.
+DISTINCT_LG_K = 14
 # Quantile sketch accuracy: the rank error is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_customers_by_country(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_customers_by_country(lines: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated number of distinct known customers per exact country (0 when none)."""
     return lines.groupBy("Country").agg(
-        F.approx_count_distinct("CustomerID", rsd).cast("double").alias("customers_estimate")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("CustomerID", lg_k)), F.lit(0)).cast("double").alias("customers_estimate")
     )
 
 

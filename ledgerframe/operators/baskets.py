@@ -4,8 +4,7 @@ A basket is a sales invoice (number not starting with C or A) with its
 distinct product codes.  Frequent itemsets come from Spark's parallel
 FP-Growth, which grows conditional pattern trees per item group instead of
 enumerating item pairs inside baskets.  Frequent pairs alone are counted
-faster with co-occurrence matrices over the frequent codes, built per
-partition and summed by Spark.  Support thresholds are applied exactly as
+faster from baskets of frequent codes.  Support thresholds are applied exactly as
 ``invoices / baskets >= min_support`` on the counted result.
 """
 
@@ -59,72 +58,28 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.02, num_partition
     return _frequent_itemsets_of(baskets, n, min_support, num_partitions)
 
 
-def _pair_counter(codes: list[str]):
-    """A ``mapInPandas`` function counting, per partition, the baskets that hold each pair of ``codes``."""
-    index = {code: i for i, code in enumerate(codes)}
-    width = len(codes)
-
-    def count(batches):
-        import numpy as np
-        import pandas as pd
-
-        gram = np.zeros((width, width), dtype=np.int64)
-        for batch in batches:
-            rows = [[index[c] for c in items if c in index] for items in batch["items"]]
-            rows = [r for r in rows if len(r) >= 2]
-            if not rows:
-                continue
-            x = np.zeros((len(rows), width), dtype=np.float32)
-            for r, cols in enumerate(rows):
-                x[r, cols] = 1.0
-            # Counts per batch stay below 2**24, so float32 products are exact.
-            gram += (x.T @ x).astype(np.int64)
-        a, b = np.nonzero(np.triu(gram, k=1))
-        if len(a):
-            yield pd.DataFrame({"a": a.astype(np.int64), "b": b.astype(np.int64), "n": gram[a, b]})
-
-    return count
-
-
-def product_pairs(lines: DataFrame, min_support: float = 0.01, max_dense_codes: int = 4096) -> DataFrame:
+def product_pairs(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Pairs of codes on at least ``min_support`` of the sales invoices, ``item_a < item_b``.
 
-    A pair can only be frequent if both codes are, and at most (average
-    basket size / ``min_support``) codes can be frequent, whatever the data
-    size.  Each task multiplies the indicator matrix of its baskets over the
-    frequent codes by its transpose (a dense matrix of that bounded width) and
-    emits one partial count per pair; Spark sums the partial counts.  No row
-    is ever produced per pair of items inside a basket.  When more than
-    ``max_dense_codes`` codes are frequent (a very low ``min_support``), the
-    pairs come from FP-Growth instead, which is exact too.
+    A pair can only be frequent if both codes are, so infrequent codes leave
+    the baskets first; at most (average basket size / ``min_support``) codes
+    remain, whatever the data size.  The pairs left in a basket are counted
+    with map-side combining.
     """
-    spark = lines.sparkSession
-    work_root(spark)
+    work_root(lines.sparkSession)
     baskets = sales_baskets(lines).checkpoint()
     n = baskets.count()
-    schema = StructType(
-        [StructField("item_a", StringType()), StructField("item_b", StringType()),
-         StructField("invoices", LongType()), StructField("support", DoubleType())]
-    )
-    if n == 0:
-        return spark.createDataFrame([], schema)
+
     def support(count):
-        return count / F.lit(float(n))
-
-    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("k"))
-    frequent = sorted(r["item"] for r in singles.where(support(F.col("k")) >= min_support).select("item").collect())
-    if len(frequent) < 2:
-        return spark.createDataFrame([], schema)
-    if len(frequent) > max_dense_codes:
-        pairs = _frequent_itemsets_of(baskets, n, min_support).where(F.size("items") == 2)
-        return pairs.select(F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"), "invoices", "support")
-    partial = baskets.select("items").mapInPandas(_pair_counter(frequent), "a long, b long, n long")
-    counted = partial.groupBy("a", "b").agg(F.sum("n").alias("invoices")).where(support(F.col("invoices")) >= min_support)
-    codes = spark.createDataFrame(list(enumerate(frequent)), "i long, code string")
-    named = counted.join(F.broadcast(codes.withColumnRenamed("i", "a").withColumnRenamed("code", "item_a")), "a").join(
-        F.broadcast(codes.withColumnRenamed("i", "b").withColumnRenamed("code", "item_b")), "b"
-    )
-    return named.select("item_a", "item_b", "invoices", support(F.col("invoices")).alias("support"))
+        return count / F.lit(float(max(1, n)))
+
+    items = baskets.select("InvoiceNo", F.explode("items").alias("item"))
+    frequent = items.groupBy("item").agg(F.count("*").alias("k")).where(support(F.col("k")) >= min_support)
+    kept = items.join(frequent, "item", "left_semi").groupBy("InvoiceNo").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    first = kept.select("items", F.posexplode("items").alias("at", "item_a"))
+    pairs = first.select("item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b"))
+    counted = pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("invoices"))
+    return counted.withColumn("support", support(F.col("invoices"))).where(F.col("support") >= min_support)
 
 
 def association_rules(
@@ -137,7 +92,8 @@ def association_rules(
     and its lift is confidence / support({c}).  Antecedents are looked up by
     joining on the sorted code array.
     """
-    sets = frequent_itemsets(lines, min_support)
+    # Stored once: rules, antecedents and consequents all read the mined sets.
+    sets = frequent_itemsets(lines, min_support).checkpoint()
     big = sets.where(F.size("items") >= 2)
     rules = big.select(
         F.col("items").alias("whole"),

@@ -7,13 +7,12 @@ files behind in the table.
 
 from __future__ import annotations
 
-import time
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerframe.schema import LINE_COLUMNS, LINE_SCHEMA
-from ledgerframe.streaming.sinks import latest_base, latest_per_key, mark_base
+from ledgerframe.streaming.sinks import latest_base, latest_per_key, mark_base, read_batches
 
 
 def append_lines(lines: DataFrame, path: str | None = None, format: str = "parquet", **options: str) -> None:
@@ -32,8 +31,16 @@ def read_store(spark: SparkSession, path: str | None = None, format: str = "parq
     return table.select(*LINE_COLUMNS)
 
 
+COUNTRY_KEY = "country_key"
+
+
+def _country_key(country: Column) -> Column:
+    """The country as a partition value that keeps null and empty text apart."""
+    return F.coalesce(F.concat(F.lit("is "), country), F.lit("none"))
+
+
 def store_lines_by_country(lines: DataFrame, path: str, mode: str = "append", max_records_per_file: int = 0) -> None:
-    """Write lines to a table partitioned by exact ``Country`` (null gets the default partition).
+    """Write lines to a table partitioned by exact ``Country``, null and empty text apart.
 
     The ``rebalance`` hint shuffles rows by country and lets AQE size the
     write tasks: a country holding a large share of all lines is split over
@@ -41,8 +48,8 @@ def store_lines_by_country(lines: DataFrame, path: str, mode: str = "append", ma
     coalesced, so each task writes few, well-sized files instead of one small
     file per country per input split.  ``max_records_per_file`` caps file size.
     """
-    balanced = lines.select(*LINE_COLUMNS).hint("rebalance", "Country")
-    writer = balanced.write.mode(mode).partitionBy("Country")
+    keyed = lines.select(*LINE_COLUMNS, _country_key(F.col("Country")).alias(COUNTRY_KEY))
+    writer = keyed.hint("rebalance", COUNTRY_KEY).write.mode(mode).partitionBy(COUNTRY_KEY)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.parquet(path)
@@ -50,15 +57,16 @@ def store_lines_by_country(lines: DataFrame, path: str, mode: str = "append", ma
 
 def read_country(spark: SparkSession, path: str, country: str) -> DataFrame:
     """Lines of one exact country from a country-partitioned table; only that partition is read."""
-    table = spark.read.schema(LINE_SCHEMA).parquet(path)
-    return table.where(F.col("Country") == F.lit(country)).select(*LINE_COLUMNS)
+    schema = StructType([*LINE_SCHEMA.fields, StructField(COUNTRY_KEY, StringType())])
+    table = spark.read.schema(schema).parquet(path)
+    return table.where(F.col(COUNTRY_KEY) == _country_key(F.lit(country))).select(*LINE_COLUMNS)
 
 
 class MergeTable:
     """A table keyed by some columns that accepts upserts.
 
     Each merge appends the incoming rows as a new commit (a partition
-    ``commit_ns=<nanoseconds>``); nothing already written is rewritten, so a
+    ``commit=<number>``, one more than the last one stored); nothing already written is rewritten, so a
     merge costs only the size of its input.  Reading keeps, per key, the row
     of the latest commit: a replaced key shows its new row, a new key appears,
     and no key is ever deleted.  Merging the same rows again changes nothing
@@ -66,22 +74,26 @@ class MergeTable:
     reads stop scanning the history.
     """
 
-    COMMIT = "commit_ns"
+    COMMIT = "commit"
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
+    def _next_commit(self) -> int:
+        log = read_batches(self.spark, self.path)
+        return 1 + ((log.agg(F.max(self.COMMIT)).first()[0] or 0) if log is not None else 0)
+
     def merge(self, rows: DataFrame) -> None:
-        commit = time.time_ns()
+        commit = self._next_commit()
         incoming = rows.dropDuplicates(self.keys).withColumn(self.COMMIT, F.lit(commit))
         incoming.write.mode("append").partitionBy(self.COMMIT).parquet(self.path)
 
     def read(self, schema=None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
-            reader = reader.schema(schema.add(self.COMMIT, "long"))
+            reader = reader.schema(StructType([*schema.fields, StructField(self.COMMIT, LongType())]))
         log = reader.parquet(self.path)
         base = latest_base(self.spark, self.path)
         if base is not None:
@@ -95,7 +107,7 @@ class MergeTable:
         Nothing is deleted.  If compaction stops before its marker is written,
         the new commit only repeats the current rows and reads stay correct.
         """
-        commit = time.time_ns()
+        commit = self._next_commit()
         current = self.read().withColumn(self.COMMIT, F.lit(commit))
         current.write.mode("append").partitionBy(self.COMMIT).parquet(self.path)
         mark_base(self.spark, self.path, commit)

@@ -16,6 +16,7 @@ all, and a run stopped before its ledger commit is simply redone.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from dataclasses import dataclass
@@ -133,8 +134,16 @@ class WorkbookLedger:
             raise
 
     def pending(self, files: DataFrame) -> DataFrame:
-        """Files of the listing whose path has no ledger entry yet."""
-        return files.join(self.ledger().select("path"), "path", "left_anti")
+        """Files of the listing whose path has no ledger entry yet.
+
+        Only paths meet the ledger.  The new ones are stored, so Spark knows
+        their size and, when they are few, finds their files without shuffling
+        any contents.
+        """
+        stored = f"{self.root}/pending/{uuid.uuid4().hex}"
+        files.select("path").join(self.ledger().select("path"), "path", "left_anti").write.parquet(stored)
+        new = self.spark.read.schema("path string").parquet(stored)
+        return files.join(new, "path", "left_semi")
 
     def run(self, files: DataFrame) -> str:
         """Import the pending files of ``files``; returns the run id."""
@@ -147,10 +156,11 @@ class WorkbookLedger:
         rows = accepted_rows(decoded, verdicts, keep_path=True)
         rows.write.mode("overwrite").parquet(f"{self.rows_path}/run_id={run_id}")
         # The ledger commit makes the run's rows visible; until it lands, they are not.
-        entries = verdicts.select(
+        # A file that is still empty stays out of the ledger, to be imported once it is complete.
+        entries = verdicts.where(F.col("status") != "skipped").select(
             "path", "status", "reason", F.lit(run_id).alias("run_id"), F.lit(time.time_ns()).alias("committed_ns")
         )
-        entries.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        entries.write.mode("append").parquet(self.ledger_path)
         return run_id
 
     def run_folder(self, folder: str, glob: str | None = None, max_files: int = 100_000) -> str | None:
@@ -158,19 +168,19 @@ class WorkbookLedger:
 
         The folder is listed without file contents (Spark's binaryFile source
         reads bytes only when they are selected), the listing is matched
-        against the ledger, and only the paths not seen before are read.  At
-        most ``max_files`` new paths are taken per run, in path order; the
-        next run takes the rest, so a large backlog is imported in bounded
-        steps without ever skipping a file.  Returns the run id, or None when
-        nothing is new.
+        against the ledger, and only the paths not seen before are read, in
+        steps of at most ``max_files`` until none is left.  Returns the id of
+        the last run, or None when nothing is new.
         """
-        listing = read_binary_files(self.spark, folder, glob).select("path")
-        new = listing.join(self.ledger().select("path"), "path", "left_anti")
-        paths = [r["path"] for r in new.orderBy("path").limit(max_files).collect()]
-        if not paths:
-            return None
-        files = self.spark.read.format("binaryFile").load(paths)
-        return self.run(files)
+        run_id = None
+        while True:
+            listing = read_binary_files(self.spark, folder, glob).where(F.col("length") > 0).select("path")
+            new = listing.join(self.ledger().select("path"), "path", "left_anti")
+            # Spark reads paths as patterns, so characters with a meaning there are escaped.
+            paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", r["path"]) for r in new.orderBy("path").limit(max_files).collect()]
+            if not paths:
+                return run_id
+            run_id = self.run(self.spark.read.format("binaryFile").load(paths))
 
     def imported_rows(self) -> DataFrame:
         """Rows of committed imports, each file's rows from the run that committed it."""
@@ -198,7 +208,7 @@ def upload_delays(files: DataFrame, decoded: DataFrame) -> DataFrame:
     times = (
         scan_workbooks(decoded)
         .groupBy("path")
-        .agg(F.max(invoice_time()).alias("newest_invoice"), F.count(F.lit(1)).alias("rows"))
+        .agg(F.max(invoice_time()).cast("timestamp").alias("newest_invoice"), F.count(F.lit(1)).alias("rows"))
     )
     uploads = files.select("path", F.col("modificationTime").alias("uploaded"))
     joined = uploads.join(times, "path", "inner")

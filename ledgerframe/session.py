@@ -51,6 +51,8 @@ def work_root(spark: SparkSession) -> str:
     root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerframe_work"
+        if not sc.master.startswith("local") and root.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(root)
     return (sc.getCheckpointDir() or root).rstrip("/")
 
@@ -64,14 +66,14 @@ def sizing_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
     """Shuffle and scan settings for a job reading about ``input_bytes`` on ``total_cores`` cores.
 
     Scans split files into 256 MiB partitions.  Shuffles start with roughly
-    one partition per GiB of input (at least three per core, at most 50,000):
+    one partition per GiB of input (at least three per core):
     the line reports shuffle far less than they read, because aggregates
     combine on the map side, and AQE coalesces partitions that turn out small
     and splits skewed ones in joins.  Broadcasts stay behind AQE's measured
     size threshold.
     """
     gib = 1 << 30
-    shuffle_partitions = min(50_000, max(3 * total_cores, -(-input_bytes // gib)))
+    shuffle_partitions = max(3 * total_cores, -(-input_bytes // gib))
     return {
         "spark.sql.files.maxPartitionBytes": str(256 << 20),
         "spark.sql.shuffle.partitions": str(shuffle_partitions),

@@ -152,7 +152,7 @@ def _date_styles(zf: zipfile.ZipFile, part: str | None) -> set[int]:
 def render_number(text: str) -> str:
     """A numeric cell value in shortest form, whole numbers without a trailing ``.0``."""
     value = float(text)
-    if value.is_integer() and abs(value) < 1e16:
+    if value.is_integer():
         return str(int(value))
     return repr(value)
 
@@ -264,17 +264,17 @@ def iter_first_sheet(content: bytes, headers: list[str] = REQUIRED_HEADERS, shee
                     binding = _bind_header(cells, headers)
                     continue
                 values = [cells.get(i) for i in binding]
-                if all(v is None or v == "" for v in values):
+                if all(v is None or v == "" for v in cells.values()):
                     continue
                 yield row_number, values
         if binding is None:
             raise WorkbookError("first sheet has no header row")
     except WorkbookError:
         raise
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, KeyError, EOFError, OSError, ValueError, IndexError) as exc:
-        raise WorkbookError(f"cannot decode workbook: {type(exc).__name__}: {exc}") from exc
     except SyntaxError as exc:
         raise WorkbookError(f"malformed XML in workbook: {exc}") from exc
+    except Exception as exc:  # damaged bytes can fail anywhere in the decoder; the file is refused, not the import
+        raise WorkbookError(f"cannot decode workbook: {type(exc).__name__}: {exc}") from exc
 
 
 def _bind_header(cells: dict[int, str | None], headers: list[str]) -> list[int]:

@@ -19,8 +19,11 @@ from ledgerframe.functions.money import line_amount
 from ledgerframe.streaming.sources import start_with_state_partitions
 
 
+HOURLY_SCHEMA = "hour_start timestamp, hour_end timestamp, Total double, Lines bigint"
+
+
 def hourly_totals(documents: DataFrame, allowed_lateness: str = "2 days") -> DataFrame:
-    timed = documents.withColumn("event_time", invoice_time()).where(F.col("event_time").isNotNull())
+    timed = documents.withColumn("event_time", invoice_time().cast("timestamp")).where(F.col("event_time").isNotNull())
     hours = (
         timed.withWatermark("event_time", allowed_lateness)
         .groupBy(F.window("event_time", "1 hour").alias("hour"))
@@ -51,4 +54,4 @@ def run_to_end(
         .trigger(availableNow=True)
     )
     start_with_state_partitions(spark, state_partitions, writer.start).awaitTermination()
-    return spark.read.parquet(f"{root}/result")
+    return spark.read.schema(HOURLY_SCHEMA).parquet(f"{root}/result")

@@ -78,7 +78,7 @@ def test_association_rules(lines):
     assert_same_rows(got, expected)
 
 
-def test_pairs_fall_back_to_fp_growth_for_wide_code_sets(lines):
-    dense = sorted(tuple(r) for r in baskets.product_pairs(lines, 0.2).collect())
-    fallback = sorted(tuple(r) for r in baskets.product_pairs(lines, 0.2, max_dense_codes=1).collect())
-    assert dense == fallback and dense
+def test_pairs_agree_with_the_mined_sets(lines):
+    pairs = sorted(tuple(r) for r in baskets.product_pairs(lines, 0.2).collect())
+    mined = [r for r in baskets.frequent_itemsets(lines, 0.2).collect() if len(r["items"]) == 2]
+    assert pairs and pairs == sorted((*r["items"], r["invoices"], r["support"]) for r in mined)

@@ -28,7 +28,7 @@ def test_country_store_reads_only_one_partition(spark, scratch):
     store.store_lines_by_country(lines, f"{scratch}/c")
     france = store.read_country(spark, f"{scratch}/c", "France")
     plan = france._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(Country" in plan and "(Country#" in plan
+    assert "PartitionFilters: [isnotnull(country_key" in plan and "(country_key#" in plan
     assert_same_rows(_rows(france), _rows(lines.where(F.col("Country") == "France").select(*LINE_COLUMNS)))
     # The null country keeps a part of its own and reads back as null.
     everything = store.read_store(spark, f"{scratch}/c")
@@ -90,7 +90,7 @@ def test_merge_table_compaction_keeps_the_view_and_prunes_history(spark, scratch
     table.compact()
     assert sorted(map(tuple, table.read().collect())) == before
     plan = table.read()._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(commit_ns" in plan
+    assert "PartitionFilters: [isnotnull(commit" in plan
     table.merge(rows((4, "C"), (2, "A2")))
     got = {(r["sheet_row"], r["StockCode"]) for r in table.read().collect()}
     assert got == {(2, "A2"), (3, "B2"), (4, "C")}

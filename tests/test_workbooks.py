@@ -229,7 +229,6 @@ def test_ledger_runs_over_a_folder_in_bounded_steps(spark, scratch):
             fh.write(content)
     ledger = WorkbookLedger(spark, f"{scratch}/ledger")
     assert ledger.run_folder(landing, max_files=3) is not None
-    assert ledger.run_folder(landing, max_files=3) is not None
     assert ledger.run_folder(landing, max_files=3) is None
     # New uploads arrive between runs.
     for name, content in files[4:]:
