@@ -3,8 +3,8 @@
 The library reads invoice lines from Parquet, JSON documents or uploaded
 spreadsheet workbooks, conforms them to one eight-column schema, appends them
 to a persistent line store and answers sales questions as lazy, composable
-DataFrame operators.  Every operator takes and returns a ``DataFrame``; nothing
-is collected to the Spark driver.
+DataFrame operators.  Every operator takes and returns a ``DataFrame``; the
+Spark driver sees only counts and small lists.
 
 Layout:
 

@@ -403,6 +403,21 @@ def import_new_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.imported_rows()
 
 
+def product_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units per variant of the web shop's products that come in several."""
+    return products.product_variants(spark.read.parquet(f"{base_dir}/shop_lines.parquet"))
+
+
+def product_abc_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products sorted into classes A, B and C by their part in revenue."""
+    return products.product_abc_classes(_lines(spark, base_dir))
+
+
+def month_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each month's money total changed as late and repeated lines were stored."""
+    return calendar.month_restatements(_documents(spark, base_dir))
+
+
 # -- streams ----------------------------------------------------------------------
 
 def _document_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.money import line_amount, money_double
@@ -59,6 +59,37 @@ def product_country_spread(lines: DataFrame) -> DataFrame:
     )
 
 
+def product_variants(lines: DataFrame) -> DataFrame:
+    """Units per variant of the products that come in several.
+
+    A code is five digits, alone or with one variant letter in either case;
+    spaces around it don't count.  Only base codes with two variants or more
+    (the bare code is one, with an empty letter) are listed.
+    """
+    code = F.upper(F.trim("StockCode"))
+    coded = lines.select(code.alias("code"), "Quantity").where(F.col("code").rlike(r"^[0-9]{5}[A-Z]?\z"))
+    base, variant = F.substring("code", 1, 5), F.substring("code", 6, 1)
+    units = coded.groupBy(base.alias("BaseCode"), variant.alias("Variant")).agg(F.sum("Quantity").alias("Quantities"))
+    several = units.groupBy("BaseCode").agg(F.count("*").alias("n")).where(F.col("n") >= 2).select("BaseCode")
+    return units.join(several, "BaseCode", "left_semi")
+
+
+def product_abc_classes(lines: DataFrame) -> DataFrame:
+    """Class A, B or C of each product by its part in revenue, for deciding what to keep in stock.
+
+    Products are A while those that earn more make up less than 80% of all
+    positive revenue, B below 95%, and C from there on or without revenue.
+    """
+    revenue = lines.where(F.col("StockCode").isNotNull()).groupBy("StockCode").agg(F.sum(line_amount()).alias("exact"))
+    # One row for each distinct revenue of the catalogue, which doesn't grow with the lines.
+    earned = revenue.where(F.col("exact") > 0).groupBy("exact").agg(F.sum("exact").alias("part"))
+    more = Window.orderBy(F.desc("exact")).rowsBetween(Window.unboundedPreceding, -1)
+    above = earned.select(F.col("exact").alias("value"), F.coalesce(F.sum("part").over(more), F.lit(0)).alias("above"), F.sum("part").over(Window.partitionBy()).alias("total"))
+    part = F.col("above") * 100
+    letter = F.when(part < F.col("total") * 80, "A").when(part < F.col("total") * 95, "B").otherwise("C")
+    return revenue.join(above, F.col("exact") == F.col("value"), "left").select("StockCode", money_double(F.col("exact")).alias("Revenue"), letter.alias("Class"))
+
+
 PRODUCT_REVENUE_SQL = (
     PRICED_LINES_CTE + "SELECT StockCode, CAST(SUM(Amount) AS DOUBLE) AS Revenue, COUNT(*) AS Lines "
     "FROM priced GROUP BY StockCode"
