@@ -16,13 +16,16 @@ from ledgerframe.operators import (
     approx,
     baskets,
     calendar,
+    cancellations,
     countries,
+    history,
     invoices,
     models,
     prices,
     products,
     quality,
     rankings,
+    uploads,
 )
 from ledgerframe.plans import export, imports, reports, store, workbook_imports
 from ledgerframe.schema import BINARY_FILE_SCHEMA, SHEET_ROW_SCHEMA
@@ -557,3 +560,27 @@ def import_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     result = workbook_imports.import_workbooks(_workbook_files(spark, base_dir), f"{work}/lines", work)
     decoded = spark.read.schema(workbooks.DECODED_SCHEMA).parquet(f"{work}/decoded")
     return workbook_imports.import_summary(decoded, result.verdicts)
+
+
+def cancellation_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cancellation line with the earlier sale it most likely reverses."""
+    return cancellations.cancellation_matches(_documents(spark, base_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected spend of each known customer over the next year, tested on the last one."""
+    return models.customer_lifetime_value(_lines(spark, base_dir))
+
+
+def repeated_uploads(spark: SparkSession, base_dir: str, min_share: float = 0.5) -> DataFrame:
+    """Pairs of uploaded files that bring the same invoice lines, wholly or partly."""
+    return uploads.repeated_uploads(_sheet_rows(spark, base_dir), min_share)
+
+
+def sales_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the cleaned sales history and a quarantine of unusable lines; read the history back."""
+    work = new_work_dir(spark, "sales_history")
+    checked = history.checked_lines(_documents(spark, base_dir)).checkpoint()
+    history.unusable_lines(checked).write.parquet(f"{work}/quarantine")
+    history.usable_lines(checked).write.parquet(f"{work}/history")
+    return spark.read.parquet(f"{work}/history")
