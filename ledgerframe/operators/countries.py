@@ -63,9 +63,13 @@ def country_product_distribution_all(lines: DataFrame) -> DataFrame:
 
 
 def country_spend(lines: DataFrame) -> DataFrame:
-    """Per country: unrounded money total, distinct invoices and distinct known customers."""
-    return lines.groupBy("Country").agg(
-        money_double(F.sum(line_amount())).alias("Total"),
+    """Per country: unrounded money total, distinct invoices and distinct known customers.
+
+    Lines shrink to one row for each invoice and customer before anything is counted.
+    """
+    invoices = lines.groupBy("Country", "InvoiceNo", "CustomerID").agg(F.sum(line_amount()).alias("amount"))
+    return invoices.groupBy("Country").agg(
+        money_double(F.sum("amount")).alias("Total"),
         F.countDistinct("InvoiceNo").alias("Invoices"),
         F.countDistinct("CustomerID").alias("Customers"),
     )

@@ -53,7 +53,8 @@ def product_descriptions(lines: DataFrame) -> DataFrame:
 
 def product_country_spread(lines: DataFrame) -> DataFrame:
     """Distinct countries (exact text) and distinct known customers per product code."""
-    return lines.groupBy("StockCode").agg(
+    buyers = lines.select("StockCode", "Country", "CustomerID").distinct()
+    return buyers.groupBy("StockCode").agg(
         F.countDistinct("Country").alias("Countries"),
         F.countDistinct("CustomerID").alias("Customers"),
     )
