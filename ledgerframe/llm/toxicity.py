@@ -11,6 +11,7 @@ that of a mixture; the difference is divided by the number of words.
 from __future__ import annotations
 
 import string
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.texts import mix64, text_bytes
+from ledgerframe.llm.texts import text_bytes
 from ledgerframe.session import new_work_dir
 
 ORDER = 6
@@ -26,7 +27,8 @@ DISCOUNT = 0.8
 #: Part of a toxic text's words that are toxic themselves.
 TOXIC_WORDS = 0.01
 THRESHOLD = 0.7
-SLOTS = 1 << 21
+#: Words whose weights every worker holds.
+FREQUENT = 1 << 16
 CALIBRATION_ROWS = 20_000
 _PIECE = 1 << 18
 _NOT_LETTERS = (string.punctuation + string.digits + string.whitespace).encode()
@@ -82,7 +84,7 @@ def count_runs(labelled: DataFrame) -> DataFrame:
 
 
 def run_evidence(counts: DataFrame) -> DataFrame:
-    """The log-likelihood difference of each run, and of unseen runs after each context: ``run``, ``n``, ``evidence``.
+    """The log-likelihood difference of each run, and of unseen runs after each context: ``run``, ``evidence``.
 
     No window holds more than 65,536 runs: they differ in two bytes at most.
     """
@@ -105,55 +107,99 @@ def run_evidence(counts: DataFrame) -> DataFrame:
 
     unseen = F.log(left("toxic") / (F.col("toxic_all") + 2)) - F.log(left("ordinary") / (F.col("ordinary_all") + 2))
     judged = shared.select(
-        run, (toxic + ordinary).alias("n"), F.log(likelihood("toxic") / likelihood("ordinary")).alias("evidence"),
-        (F.shiftright(run, 8) + _CONTEXT).alias("context"), (F.col("toxic_all") + F.col("ordinary_all")).alias("context_n"), unseen.alias("unseen"),
+        run, F.log(likelihood("toxic") / likelihood("ordinary")).alias("evidence"),
+        (F.shiftright(run, 8) + _CONTEXT).alias("context"), unseen.alias("unseen"),
     )
-    entries = F.explode(F.array(
-        F.struct(run, F.col("n"), F.col("evidence")),
-        F.struct(F.col("context").alias("run"), F.col("context_n").alias("n"), F.col("unseen").alias("evidence")),
-    ))
-    return judged.select(entries.alias("entry")).select("entry.*")
-
-
-class EvidenceTable:
-    """Evidence by run in a table of fixed size; a slot belongs to its most frequent run, and the others back off."""
-
-    def __init__(self, evidence: DataFrame):
-        # The slot and the tag are computed alike here and in find().
-        def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                slot, tag = self._place(batch.column("run").to_numpy().view(np.uint64))
-                yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(tag.astype(np.int32)), batch.column("n"), batch.column("evidence")], ["slot", "tag", "n", "evidence"])
-
-        placed = evidence.mapInArrow(slots, "slot bigint, tag int, n bigint, evidence double").groupBy("slot")
-        best = placed.agg(F.max(F.struct("n", "tag", "evidence")).alias("best")).select("slot", "best.tag", F.col("best.evidence").cast("float").alias("evidence"))
-        rows = best.toArrow()
-        self.tags, self.values = np.zeros(SLOTS, np.uint16), np.zeros(SLOTS, np.float32)
-        at = rows.column("slot").to_numpy()
-        self.tags[at], self.values[at] = rows.column("tag").to_numpy(), rows.column("evidence").to_numpy()
-
-    @staticmethod
-    def _place(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        mixed = mix64(runs + np.uint64(1))
-        return (mixed >> np.uint64(43)).astype(np.int64), (mixed & np.uint64(0xFFFF) | np.uint64(1)).astype(np.uint16)
-
-    def find(self, runs: np.ndarray) -> np.ndarray:
-        slot, tag = self._place(runs)
-        found = self.values[slot]
-        other = np.flatnonzero(self.tags[slot] != tag)
-        slot, tag = self._place((runs[other] >> np.uint64(8)) + np.uint64(_CONTEXT))
-        found[other] = self.values[slot] * (self.tags[slot] == tag)
-        return found
-
-    def ratio(self, text: bytes) -> float:
-        """Log-likelihood of a text as toxic less that as ordinary, per word; 0 without words."""
-        total, words = 0.0, 0
-        for runs, begins in letter_runs(text):
-            if len(begins):
-                of_word = np.add.reduceat(self.find(runs).astype(np.float64), begins)
-                total += float(np.log1p(TOXIC_WORDS * np.expm1(np.minimum(of_word, 30))).sum())
-                words += len(begins)
-        return total / max(1, words)
+    contexts = judged.groupBy(F.col("context").alias("run")).agg(F.first("unseen").alias("evidence"))
+    return judged.select("run", "evidence").union(contexts)
+
+
+def words_of(text: bytes) -> Counter[bytes]:
+    """How often each word of a text occurs, split and lower-cased as for its letter runs."""
+    text, at, found = text.decode().lower().encode().translate(_TO_SPACE) + b" ", 0, Counter()
+    while at < len(text):
+        end = text.find(b" ", min(at + _PIECE, len(text) - 1)) + 1
+        found.update(text[at:end].split())
+        at = end
+    return found
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """The distinct words of all texts and how often they occur: ``word``, ``n``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter[bytes] = Counter()
+            for text in text_bytes(batch):
+                found.update(words_of(text))
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
+
+    return texts.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def word_evidence(words: DataFrame, evidence: DataFrame) -> DataFrame:
+    """The summed evidence of each word's runs: ``id``, ``evidence``.
+
+    ``words`` has ``id`` and ``word``.  A run without an entry counts as its
+    context does, and as 0 if that has none either.  All tables grow with the
+    texts, so they meet by shuffles at every size.
+    """
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, at = batch.column("id").to_numpy(), 0
+            for runs, begins in letter_runs(b" ".join(text_bytes(batch, "word"))):
+                sizes = np.diff(np.append(begins, len(runs)))
+                own = np.repeat(ids[at : at + len(begins)], sizes) if len(begins) else ids[:0]
+                at += len(begins)
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(runs.view(np.int64))], ["id", "run"])
+
+    spelled = words.select("id", "word").mapInArrow(spell, "id bigint, run bigint")
+    contexts = evidence.select(F.col("run").alias("context"), F.col("evidence").alias("unseen"))
+    runs = spelled.select("run").distinct().join(evidence.hint("merge"), "run", "left")
+    runs = runs.withColumn("context", F.shiftright("run", 8) + _CONTEXT).join(contexts.hint("merge"), "context", "left")
+    judged = runs.select("run", F.coalesce("evidence", "unseen", F.lit(0.0)).alias("evidence"))
+    return spelled.join(judged.hint("merge"), "run").groupBy("id").agg(F.sum("evidence").alias("evidence"))
+
+
+def toxicity_ratios(texts: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Log-likelihood of each text as toxic less that as ordinary, per word; 0 without words: ``doc_id``, ``ratio``.
+
+    All distinct words are judged by joins with the evidence.  The most
+    frequent ones go to every worker; the others are joined to their texts.
+    """
+    spark = texts.sparkSession
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        path = new_work_dir(spark, name)
+        table.write.parquet(path)
+        return spark.read.schema(table.schema).parquet(path)
+
+    evidence = stored(evidence, "toxicity-evidence")
+    words = stored(count_words(texts).withColumn("id", F.monotonically_increasing_id()), "toxicity-words")
+    weight = F.log1p(TOXIC_WORDS * F.expm1(F.least("evidence", F.lit(30.0))))
+    judged = stored(words.join(word_evidence(words, evidence).hint("merge"), "id").select("word", "n", weight.alias("weight")), "toxicity-word-weights")
+    frequent = judged.where(F.length("word") < 64).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    shared = spark.sparkContext.broadcast({bytes(r["word"]): r["weight"] for r in frequent})
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in batches:
+            totals, sizes, others = [], [], []
+            for text in text_bytes(batch):
+                found = words_of(text)
+                totals.append(sum(known[w] * n for w, n in found.items() if w in known))
+                sizes.append(found.total())
+                others.append([{"word": w, "n": n} for w, n in found.items() if w not in known])
+            yield pa.RecordBatch.from_arrays([
+                batch.column("row"), batch.column("doc_id"), pa.array(totals, pa.float64()), pa.array(sizes, pa.int64()),
+                pa.array(others, pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))),
+            ], ["row", "doc_id", "total", "words", "others"])
+
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    tallies = stored(numbered.mapInArrow(tally, "row bigint, doc_id bigint, total double, words bigint, others array<struct<word: binary, n: bigint>>"), "toxicity-tallies")
+    others = tallies.select("row", F.explode("others").alias("other")).select("row", "other.*")
+    rest = others.join(judged.select("word", "weight").hint("merge"), "word").groupBy("row").agg(F.sum(F.col("n") * F.col("weight")).alias("rest"))
+    total = F.col("total") + F.coalesce("rest", F.lit(0.0))
+    return stored(tallies.drop("others").join(rest.hint("merge"), "row", "left").select("doc_id", (total / F.greatest("words", F.lit(1))).alias("ratio")), "toxicity-ratios")
 
 
 def _curve(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -182,21 +228,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     score of 0.7).  Null and empty texts are scored as texts without evidence.
     Without labels of both kinds every score is 0.
     """
-    spark = docs.sparkSession
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text"))
     # The labels grow with the texts, so they meet by a shuffle at every size.
     labelled = texts.join(known.hint("merge"), "doc_id")
-    table = spark.sparkContext.broadcast(EvidenceTable(run_evidence(count_runs(labelled))))
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ratios = [table.value.ratio(t) for t in text_bytes(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ratios, pa.float64())], ["doc_id", "ratio"])
-
-    path = new_work_dir(spark, "toxicity-ratios")
-    texts.mapInArrow(judge, "doc_id bigint, ratio double").write.parquet(path)
-    ratios = spark.read.schema("doc_id bigint, ratio double").parquet(path)
+    ratios = toxicity_ratios(texts, run_evidence(count_runs(labelled)))
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     part = F.when(F.col("toxic") == 1, CALIBRATION_ROWS / 2 / max(1, counts.get(1, 0))).otherwise(CALIBRATION_ROWS / 2 / max(1, counts.get(0, 0)))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < part)
