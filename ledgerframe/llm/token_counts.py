@@ -1,9 +1,10 @@
 """Token counts of whole documents through two tiers of pre-token lengths.
 
 Counting needs no ids, only how many tokens each pre-token has.  One pass finds
-the frequent pre-tokens; their lengths go to every worker as a small table of
-fixed size.  The rest is encoded where it turns up and kept in a cache in each
-worker, so pre-tokens never cross the network.
+the frequent pre-tokens: those of each batch, with their counts there, are
+shuffled once to choose the table.  Their lengths go to every worker as a small
+table of fixed size.  The rest is encoded where it turns up and kept in a cache
+in each worker, so no other pre-tokens cross the network.
 """
 
 from __future__ import annotations
