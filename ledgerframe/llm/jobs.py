@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerframe.llm import (
     benchmark_leaks,
+    filter_audit,
     languages,
     packing,
     quality_rules,
@@ -16,6 +18,8 @@ from ledgerframe.llm import (
     token_counts,
     token_files,
     toxicity,
+    vector_search,
+    whitening,
 )
 from ledgerframe.session import new_work_dir
 
@@ -31,6 +35,10 @@ def _labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
+def _embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
 def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -85,3 +93,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents for toxicity, learned from the labelled ones."""
     return toxicity.score_toxicity(_documents(spark, folder), _labels(spark, folder))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Report what five filters remove from each source, in every order they could run in."""
+    return filter_audit.audit_filters(_documents(spark, folder), _labels(spark, folder))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten nearest vectors of every hundredth one."""
+    return vector_search.nearest_vectors(_embeddings(spark, folder), F.col("vec_id") % 100 == 0, k=10)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all embeddings on their 32 strongest components."""
+    return whitening.whiten(_embeddings(spark, folder), components=32)
