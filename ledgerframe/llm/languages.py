@@ -7,7 +7,6 @@ pairs, where each machine sees only what separates two close relatives.
 
 from __future__ import annotations
 
-import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,7 +33,6 @@ UNDETERMINED = "und"
 SAMPLE_ROWS = 2000
 _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 _SIZE = 1 << 13
-_LETTER = re.compile(r"[^\W\d_]")
 _NOT_LETTERS = (string.punctuation + string.digits + string.whitespace).encode()
 _TO_SPACE = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
@@ -42,7 +40,7 @@ _TO_SPACE = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 def letter_features(text: bytes) -> np.ndarray | None:
     """Hashed frequencies of two- and three-byte runs of a whole text's letters, of length 1; None without letters."""
     text = text.decode()
-    if not _LETTER.search(text):
+    if not any(map(str.isalpha, text)):
         return None
     letters = np.frombuffer(b" " + b" ".join(text.lower().encode().translate(_TO_SPACE).split()) + b"  ", np.uint8)
     counts = np.zeros(_SIZE, np.int64)
@@ -152,12 +150,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return read.mapInArrow(predict, "doc_id bigint, held_out boolean, lang_pred string, score double")
 
 
-def keep_known_languages(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Keep the documents whose language is told with a score of ``min_score`` or more.
+def keep_known_languages(docs: DataFrame) -> DataFrame:
+    """Drop the documents without a language: those whose text is null or has no letter.
 
-    The languages are learned from the documents' own ``lang`` labels.  Returns
-    the columns of ``docs``; rows without a ``doc_id`` are kept.
+    The languages are learned from the documents' own ``lang`` labels; without
+    any label no language can be told, and every document goes.  Returns the
+    columns of ``docs``.  Repeated rows are judged each by their own text but go
+    together; rows without a ``doc_id`` are kept.  An empty table stays empty.
     """
     found = identify_languages(docs, fit_languages(docs))
-    rejected = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score))
+    rejected = found.where(F.col("lang_pred") == UNDETERMINED)
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

@@ -27,8 +27,8 @@ def _marked(docs: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
     """Every row of ``docs`` as the struct ``doc``, with the positions of the lines it loses as ``dropped``."""
     text = F.translate(F.col("text"), string.ascii_uppercase, string.ascii_lowercase)
     # Rows that repeat a doc_id with another text have their own positions.
-    row = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
-    lines = docs.select(*row, F.posexplode(_lines(text)).alias("position", "line"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _lines(text).alias("all_lines"))
+    lines = rows.select("doc_id", "text_hash", F.posexplode("all_lines").alias("position", "line"))
     keys = lines.withColumn("key", F.btrim("line", F.lit(_SPACE))).where(F.char_length("key") >= min_chars)
     hashed = keys.select("doc_id", "text_hash", "position", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
     found = hashed.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first_id"))
@@ -45,9 +45,13 @@ def _marked(docs: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
 
 def _kept_text() -> Column:
     """The document's lines at positions that are not dropped, joined again."""
-    lines = _lines(F.col("doc.text"))
-    positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(_DROPPED))
-    return F.when(F.col(_DROPPED).isNull(), F.col("doc.text")).otherwise(F.array_join(F.transform(positions, lambda i: F.get(lines, i)), "\n"))
+    def rest(lines: Column) -> Column:
+        positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(_DROPPED))
+        return F.array_join(F.transform(positions, lambda i: F.get(lines, i)), "\n")
+
+    # Passing the lines in as an element splits the text once, not once for every kept line.
+    kept = F.get(F.transform(F.array(_lines(F.col("doc.text"))), rest), 0)
+    return F.when(F.col(_DROPPED).isNull(), F.col("doc.text")).otherwise(kept)
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_documents: int = 2) -> DataFrame:

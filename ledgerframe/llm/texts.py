@@ -8,6 +8,8 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 ASCII_SPACE = b" \t\n\x0b\x0c\r"
 _ODD_BASE = 0x9E3779B97F4A7C15 | 1
@@ -18,6 +20,22 @@ def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.large_binary()).to_pylist()]
 
 
+def most_frequent(counted: DataFrame, limit: int) -> list[Row]:
+    """The rows with the highest counts ``n``, at most ``limit`` of them.
+
+    Counts are compared by classes a sixteenth of a power of two wide, and a
+    class that doesn't fit stays out whole, so no task sends rows in vain.
+    """
+    size = F.floor(16 * F.log2("n"))
+    least, found = None, 0
+    for row in sorted(counted.groupBy(size.alias("size")).count().collect(), reverse=True):
+        found += row["count"]
+        if found > limit:
+            break
+        least = row["size"]
+    return counted.where(size >= least).collect() if least is not None else []
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers, so that any part of them can serve as a hash."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

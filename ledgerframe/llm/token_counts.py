@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.texts import load_tokenizer, text_bytes, word_hashes
+from ledgerframe.llm.texts import load_tokenizer, most_frequent, text_bytes, word_hashes
+from ledgerframe.session import new_work_dir
 
 FREQUENT = 1 << 16
 _SHARE = 1 / 50_000
@@ -79,7 +80,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
     of its runs between words.  The table of frequent runs holds 65,536 rows at
     most, whatever the size of the corpus.
     """
-    frequent = _frequent_runs(docs).where(F.length("run") < 64).orderBy(F.desc("n"), "run").limit(FREQUENT).collect()
+    path = new_work_dir(docs.sparkSession, "frequent-runs")
+    _frequent_runs(docs).where(F.length("run") < 64).write.parquet(path)
+    frequent = most_frequent(docs.sparkSession.read.schema("run binary, n bigint").parquet(path), FREQUENT)
     lengths = CachedLengths(tokenizer)
     table = sorted((int(word_hashes(bytes(r["run"]), with_gap=True)[0][0]), lengths[bytes(r["run"])]) for r in frequent)
     keys = np.array([k for k, _ in table] or [0], np.uint64)

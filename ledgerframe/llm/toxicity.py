@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.texts import text_bytes
+from ledgerframe.llm.texts import most_frequent, text_bytes
 from ledgerframe.session import new_work_dir
 
 ORDER = 6
@@ -177,7 +177,7 @@ def toxicity_ratios(texts: DataFrame, evidence: DataFrame) -> DataFrame:
     words = stored(count_words(texts).withColumn("id", F.monotonically_increasing_id()), "toxicity-words")
     weight = F.log1p(TOXIC_WORDS * F.expm1(F.least("evidence", F.lit(30.0))))
     judged = stored(words.join(word_evidence(words, evidence).hint("merge"), "id").select("word", "n", weight.alias("weight")), "toxicity-word-weights")
-    frequent = judged.where(F.length("word") < 64).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    frequent = most_frequent(judged.where(F.length("word") < 64), FREQUENT)
     shared = spark.sparkContext.broadcast({bytes(r["word"]): r["weight"] for r in frequent})
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

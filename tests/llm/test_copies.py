@@ -70,6 +70,13 @@ def test_lines_of_rows_without_or_with_equal_ids(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([(None, line), (5, line), (5, f"x\n{line}"), (7, ""), (7, "x")], key=str)
 
 
+def test_a_text_of_very_many_lines(spark):
+    lines = [f"line {i}, found once" for i in range(200_000)]
+    rows = [(1, "the line that two texts hold"), (2, "\n".join([*lines, "The line that two texts hold"]))]
+    kept = drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).where("doc_id = 2").first()
+    assert kept.text.split("\n") == lines
+
+
 def test_near_duplicates_match_all_pairs(spark, small_documents):
     for docs in (odd_documents(spark), spark.read.parquet(small_documents)):
         texts = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}

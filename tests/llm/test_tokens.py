@@ -5,10 +5,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerframe.llm.packing import best_fit_decreasing, pack_documents
 from ledgerframe.llm.range_coder import BlockError, decode_block, encode_block
-from ledgerframe.llm.texts import load_tokenizer
+from ledgerframe.llm.texts import load_tokenizer, most_frequent
 from ledgerframe.llm.token_counts import count_tokens
 from ledgerframe.llm.token_files import read_token_documents, write_token_files
 from tests.llm.odd_texts import ODD_TEXTS, odd_documents
@@ -108,3 +109,12 @@ def test_stored_documents_match_whole_texts(spark, word_tokenizer, byte_tokenize
         assert row.ids_crc32 == zlib.crc32(whole_ids(word_tokenizer, texts[row.doc_id], 2).tobytes())
     for row in count_tokens(docs, byte_tokenizer, 512).collect():
         assert row.n_tokens == len(load_tokenizer(byte_tokenizer).encode(texts[row.doc_id], add_special_tokens=False).ids)
+
+
+def test_most_frequent_rows_stay_within_the_limit(spark):
+    counted = spark.range(1, 2001).withColumn("n", F.floor(5000 / F.col("id")))
+    best = {r.n for r in most_frequent(counted, 100)}
+    found = most_frequent(counted, 100)
+    assert 80 <= len(found) <= 100 and {r.id for r in found} == set(range(1, len(found) + 1)) and min(best) >= 50
+    assert len(most_frequent(counted, 5000)) == 2000
+    assert most_frequent(counted.withColumn("n", F.lit(3)), 100) == [] == most_frequent(counted.limit(0), 100)
