@@ -4,7 +4,8 @@ Unit prices are doubles in the store.  Summing ``Quantity * UnitPrice`` as
 doubles makes the last digits depend on how rows are partitioned, so money is
 computed in decimal: the price is taken at 6 decimal places, multiplied by the
 quantity exactly, summed exactly, rounded half away from zero where a report
-rounds, and only then reported as a double.
+rounds, and only then reported as a double.  Money of 10^32 and more has no
+exact decimal: such prices, amounts and totals are null and stop no report.
 """
 
 from pyspark.sql import Column
@@ -19,13 +20,13 @@ QUANTITY_TYPE = DecimalType(20, 0)
 def price6(price: str | Column = "UnitPrice") -> Column:
     """The unit price at 6 decimal places (decimal(38,6)); null stays null."""
     c = F.col(price) if isinstance(price, str) else price
-    return c.cast(PRICE_TYPE)
+    return c.try_cast(PRICE_TYPE)
 
 
 def line_amount(quantity: str | Column = "Quantity", price: str | Column = "UnitPrice") -> Column:
-    """Exact ``Quantity x UnitPrice`` as decimal(38,6); null when a factor is null."""
+    """Exact ``Quantity x UnitPrice`` as decimal(38,6); null when a factor is null or the product is too large."""
     q = F.col(quantity) if isinstance(quantity, str) else quantity
-    return q.cast(QUANTITY_TYPE) * price6(price)
+    return F.try_multiply(q.cast(QUANTITY_TYPE), price6(price))
 
 
 def money_double(amount: Column) -> Column:

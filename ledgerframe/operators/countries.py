@@ -67,7 +67,7 @@ def country_spend(lines: DataFrame) -> DataFrame:
 
     Lines shrink to one row for each invoice and customer before anything is counted.
     """
-    invoices = lines.groupBy("Country", "InvoiceNo", "CustomerID").agg(F.sum(line_amount()).alias("amount"))
+    invoices = lines.groupBy("Country", "InvoiceNo", "CustomerID").agg(F.try_sum(line_amount()).alias("amount"))
     return invoices.groupBy("Country").agg(
         money_double(F.sum("amount")).alias("Total"),
         F.countDistinct("InvoiceNo").alias("Invoices"),

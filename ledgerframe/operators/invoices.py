@@ -26,9 +26,9 @@ def invoice_sums(lines: DataFrame) -> DataFrame:
     :func:`invoice_price_ratio`; a caller that needs both can compute it once.
     """
     return lines.groupBy("InvoiceNo").agg(
-        F.sum(line_amount()).alias("__amount"),
+        F.try_sum(line_amount()).alias("__amount"),
         F.sum("Quantity").alias("Quantities"),
-        F.sum(price6()).alias("__prices"),
+        F.try_sum(price6()).alias("__prices"),
     )
 
 
@@ -50,7 +50,7 @@ def ratios_from_sums(sums: DataFrame) -> DataFrame:
 
 def invoice_totals(lines: DataFrame) -> DataFrame:
     """Unrounded sum of line amounts per exact ``InvoiceNo`` (null is one group)."""
-    return lines.groupBy("InvoiceNo").agg(money_double(F.sum(line_amount())).alias("Total"))
+    return lines.groupBy("InvoiceNo").agg(money_double(F.try_sum(line_amount())).alias("Total"))
 
 
 def invoice_price_ratio(lines: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def invoice_price_ratio(lines: DataFrame) -> DataFrame:
     """
     sums = lines.groupBy("InvoiceNo").agg(
         F.sum("Quantity").alias("Quantities"),
-        F.sum(price6()).alias("__prices"),
+        F.try_sum(price6()).alias("__prices"),
     )
     return ratios_from_sums(sums)
 
@@ -69,7 +69,7 @@ def invoice_price_ratio(lines: DataFrame) -> DataFrame:
 def invoice_average_price(lines: DataFrame) -> DataFrame:
     """Quantity-weighted average unit price per invoice over its priced lines."""
     sums = lines.groupBy("InvoiceNo").agg(
-        F.sum(line_amount()).alias("__amount"),
+        F.try_sum(line_amount()).alias("__amount"),
         F.sum(F.when(F.col("UnitPrice").isNotNull(), F.col("Quantity"))).alias("__units"),
     )
     return sums.select(
@@ -84,7 +84,7 @@ def invoice_summary(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("Lines"),
         F.countDistinct("StockCode").alias("Products"),
         F.sum("Quantity").alias("Quantities"),
-        money_double(F.sum(line_amount())).alias("Total"),
+        money_double(F.try_sum(line_amount())).alias("Total"),
     )
     return summary.withColumn(
         "is_cancellation", F.coalesce(F.col("InvoiceNo").startswith("C"), F.lit(False))

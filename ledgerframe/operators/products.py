@@ -12,7 +12,7 @@ from ledgerframe.operators._sql import PRICED_LINES_CTE
 def product_revenue(lines: DataFrame) -> DataFrame:
     """Unrounded money total and line count per exact product code; returns reduce revenue."""
     return lines.groupBy("StockCode").agg(
-        money_double(F.sum(line_amount())).alias("Revenue"),
+        money_double(F.try_sum(line_amount())).alias("Revenue"),
         F.count(F.lit(1)).alias("Lines"),
     )
 
@@ -81,7 +81,7 @@ def product_abc_classes(lines: DataFrame) -> DataFrame:
     Products are A while those that earn more make up less than 80% of all
     positive revenue, B below 95%, and C from there on or without revenue.
     """
-    revenue = lines.where(F.col("StockCode").isNotNull()).groupBy("StockCode").agg(F.sum(line_amount()).alias("exact"))
+    revenue = lines.where(F.col("StockCode").isNotNull()).groupBy("StockCode").agg(F.try_sum(line_amount()).alias("exact"))
     # One row for each distinct revenue of the catalogue, which doesn't grow with the lines.
     earned = revenue.where(F.col("exact") > 0).groupBy("exact").agg(F.sum("exact").alias("part"))
     more = Window.orderBy(F.desc("exact")).rowsBetween(Window.unboundedPreceding, -1)

@@ -17,7 +17,7 @@ def product_quantities(lines: DataFrame) -> DataFrame:
 
 def _spend(lines: DataFrame, by: list[str]) -> DataFrame:
     """Exact spend per group, rounded to 4 places (still decimal) as ``Total``."""
-    return lines.groupBy(*by).agg(F.round(F.sum(line_amount()), 4).alias("Total"))
+    return lines.groupBy(*by).agg(F.round(F.try_sum(line_amount()), 4).alias("Total"))
 
 
 def customer_spend(lines: DataFrame) -> DataFrame:

@@ -224,7 +224,7 @@ def import_summary(decoded: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     typed = scan_workbooks(decoded).select("path", *typed_workbook_columns())
     amounts = typed.groupBy("path").agg(
-        F.count(F.lit(1)).alias("Rows"), F.sum(line_amount()).alias("__total")
+        F.count(F.lit(1)).alias("Rows"), F.try_sum(line_amount()).alias("__total")
     )
     joined = verdicts.join(amounts, "path", "left")
     total = F.when(F.col("status") == "imported", money_double(F.col("__total")))

@@ -41,7 +41,7 @@ class RunningReport:
 
 INVOICE_TOTALS = RunningReport(
     "InvoiceNo",
-    lambda: [F.sum(line_amount()).cast(MONEY).alias("amount")],
+    lambda: [F.try_sum(line_amount()).cast(MONEY).alias("amount")],
     lambda: [F.col("amount").cast("double").alias("Total")],
     StructType([StructField("InvoiceNo", StringType()), StructField("amount", MONEY)]),
 )
@@ -55,7 +55,7 @@ PRODUCT_QUANTITIES = RunningReport(
 
 CUSTOMER_SPEND = RunningReport(
     "CustomerID",
-    lambda: [F.sum(line_amount()).cast(MONEY).alias("amount")],
+    lambda: [F.try_sum(line_amount()).cast(MONEY).alias("amount")],
     lambda: [F.round(F.col("amount"), 4).cast("double").alias("Total")],
     StructType([StructField("CustomerID", StringType()), StructField("amount", MONEY)]),
 )

@@ -27,7 +27,7 @@ def hourly_totals(documents: DataFrame, allowed_lateness: str = "2 days") -> Dat
     hours = (
         timed.withWatermark("event_time", allowed_lateness)
         .groupBy(F.window("event_time", "1 hour").alias("hour"))
-        .agg(F.sum(line_amount()).cast(DecimalType(38, 6)).alias("amount"), F.count(F.lit(1)).alias("Lines"))
+        .agg(F.try_sum(line_amount()).cast(DecimalType(38, 6)).alias("amount"), F.count(F.lit(1)).alias("Lines"))
     )
     return hours.select(
         F.col("hour.start").alias("hour_start"),

@@ -2,7 +2,8 @@
 
 import pytest
 
-from ledgerframe.operators import countries, invoices, prices, rankings
+from ledgerframe.operators import calendar, countries, invoices, prices, rankings
+from ledgerframe.schema import LINE_SCHEMA
 from tests.conftest import assert_same_rows
 from tests.edge_rows import edge_lines, empty_lines
 
@@ -107,3 +108,12 @@ def test_results_ignore_partitioning(spark):
     one = rankings.customer_spend(edge_lines(spark, 1)).collect()
     many = rankings.customer_spend(edge_lines(spark, 7)).collect()
     assert_same_rows([tuple(r) for r in one], [tuple(r) for r in many])
+
+
+def test_prices_beyond_exact_decimals_stop_no_report(spark):
+    rows = [("1", "A", None, 2, "2024-01-01 10:00:00", price, "9", "Peru") for price in (1e33, 9e31, 9e31, 1.5)]
+    rows += [("2", "A", None, 2, "2024-01-01 10:00:00", 1.5, "9", "Peru")]
+    lines = spark.createDataFrame(rows, LINE_SCHEMA)
+    assert sorted(r["Amount"] or 0 for r in invoices.line_amounts(lines).collect()) == [0, 0, 0, 3.0, 3.0]
+    assert {r["InvoiceNo"]: r["Total"] for r in invoices.invoice_totals(lines).collect()} == {"1": 3.0, "2": 3.0}
+    assert calendar.monthly_totals(lines).count() == 1

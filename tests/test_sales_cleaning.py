@@ -1,5 +1,6 @@
 """Cancellations, repeated uploads, the cleaned history and expected spend on small tables made up for the tests."""
 
+import random
 import statistics
 
 from ledgerframe import jobs
@@ -37,6 +38,22 @@ def test_cancellations_find_their_sale(spark):
     }
 
 
+def test_cancellations_of_a_busy_account(spark):
+    random.seed(4)
+    rows, expected = [], {}
+    moves = [(random.randrange(300), random.randrange(-9, 10), random.choice([1.0, 2.0])) for _ in range(600)]
+    for i, (at, units, price) in enumerate(moves):
+        if units:
+            day, minute = divmod(at, 100)
+            rows.append(stored(f"{i:03}", "C1" if units < 0 else "1", units, f"2024-01-0{day + 1} 10:{minute // 60:02}:{minute % 60:02}", price=price))
+    for number, _, _, _, units, date, price, *_ in rows:
+        if units < 0:
+            sales = [(r[4] == -units and r[6] == price, r[5], -int(r[0])) for r in rows if r[4] >= -units and r[5] < date]
+            expected[number] = f"{-max(sales)[2]:03}" if sales else None
+    found = cancellations.cancellation_matches(spark.createDataFrame(rows, DOCUMENT_SCHEMA)).collect()
+    assert {r["_id"]: r["SaleId"] for r in found} == expected
+
+
 def test_uploads_that_share_lines(spark):
     def sheet(file, invoices):
         return [(file, at, i, "A", "", None, "2", "1.5", None, "Peru") for at, i in enumerate(invoices)]
