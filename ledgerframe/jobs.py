@@ -13,18 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerframe.operators import (
+    activity,
     approx,
     baskets,
     calendar,
     cancellations,
+    catalogues,
     countries,
     history,
     invoices,
     models,
+    price_gaps,
     prices,
     products,
     quality,
     rankings,
+    sequences,
     uploads,
 )
 from ledgerframe.plans import export, imports, reports, store, workbook_imports
@@ -35,6 +39,7 @@ from ledgerframe.sources.lines import read_documents, read_lines
 from ledgerframe.streaming import aggregates as stream_aggregates
 from ledgerframe.streaming import dedupe as stream_dedupe
 from ledgerframe.streaming import hourly as stream_hourly
+from ledgerframe.streaming import sessions as stream_sessions
 from ledgerframe.streaming.sources import read_document_stream
 
 DEFAULT_COUNTRY = "France"
@@ -466,6 +471,13 @@ def stream_hourly_totals_late(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_hourly.run_to_end(spark, _document_stream(spark, base_dir), root)
 
 
+def stream_user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Web shop visits reported by a checkpointed stream as pauses end them, read back when caught up."""
+    # The pattern matches this one name, whether it is a file or a folder of part files.
+    events = spark.readStream.schema(stream_sessions.EVENT_SCHEMA).parquet(f"{base_dir.rstrip('/')}/events.parque[t]")
+    return stream_sessions.run_to_end(spark, events, new_work_dir(spark, "stream_user_sessions"))
+
+
 # -- estimates, baskets and models ------------------------------------------------------
 
 def approx_distinct_customers_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -584,3 +596,38 @@ def sales_history(spark: SparkSession, base_dir: str) -> DataFrame:
     history.unusable_lines(checked).write.parquet(f"{work}/quarantine")
     history.usable_lines(checked).write.parquet(f"{work}/history")
     return spark.read.parquet(f"{work}/history")
+
+
+def _history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.usable_lines(history.checked_lines(_documents(spark, base_dir)))
+
+
+def upload_price_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each price in uploaded sheets beside the price in force for that product at that time."""
+    lines = sheets.conform_lines(_sheet_rows(spark, base_dir))
+    return uploads.upload_price_check(lines, _history(spark, base_dir))
+
+
+def country_price_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products that two countries bought at different prices at the same time."""
+    return price_gaps.country_price_gaps(_history(spark, base_dir))
+
+
+def purchase_sequences(spark: SparkSession, base_dir: str, min_share: float = 0.2) -> DataFrame:
+    """The orders in which at least ``min_share`` of the known customers take up products."""
+    return sequences.purchase_sequences(_history(spark, base_dir), min_share)
+
+
+def rolling_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store daily summaries of customers and prices, and answer the ranges of 1 to 364 days that end on each day."""
+    work = new_work_dir(spark, "rolling_activity")
+    activity.summarise_days(_history(spark, base_dir)).write.parquet(f"{work}/days")
+    days = spark.read.parquet(f"{work}/days")
+    activity.summarise_blocks(days).write.parquet(f"{work}/blocks")
+    return activity.activity(spark.read.parquet(f"{work}/blocks"), activity.rolling_ranges(days, [1, 7, 28, 91, 364]))
+
+
+def shop_product_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Web shop products that are wholesale products, found by their descriptions."""
+    shop = products.product_descriptions(spark.read.parquet(f"{base_dir}/shop_lines.parquet"))
+    return catalogues.matching_descriptions(shop, products.product_descriptions(_lines(spark, base_dir)))

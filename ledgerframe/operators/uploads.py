@@ -1,11 +1,15 @@
-"""Uploaded files that bring the same invoice lines again."""
+"""Checks on uploads before their import: repeated lines and mispriced ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerframe.functions.dates import INVOICE_TIME_SQL, invoice_time
+from ledgerframe.operators.asof import latest_before
+from ledgerframe.operators.history import SALES_HISTORY_SQL
 from ledgerframe.schema import LINE_COLUMNS
+from ledgerframe.sources.sheets import CONFORM_LINES_SQL
 
 
 def repeated_uploads(sheet_rows: DataFrame, min_share: float = 0.5) -> DataFrame:
@@ -43,6 +47,33 @@ def repeated_uploads(sheet_rows: DataFrame, min_share: float = 0.5) -> DataFrame
     ).where(F.col("Share") >= min_share)
 
 
+def upload_price_check(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Compare the price of each uploaded line with the one in force: that of the latest sale of its product by then.
+
+    ``lines`` are typed sheet rows with ``source_file`` and ``sheet_row``,
+    ``history`` holds the cleaned sales.  Lines without a product, a time or an
+    earlier sale have no price in force.  ``Deviation`` is 0.1 for a price 10%
+    too high.
+    """
+    sales = history.where((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0))
+    sales = sales.select("StockCode", F.col("InvoiceTime").alias("time"), "_id", "UnitPrice")
+    asked = lines.select("source_file", "sheet_row", "StockCode", "UnitPrice", invoice_time().cast("timestamp").alias("time"))
+    return latest_before(asked, sales, "StockCode", ["_id", "UnitPrice"]).select(
+        "source_file", "sheet_row", "StockCode", "UnitPrice",
+        F.col("found._id").alias("SaleId"), F.col("found.UnitPrice").alias("PriceInForce"),
+        (F.col("UnitPrice") / F.col("found.UnitPrice") - 1).alias("Deviation"),
+    )
+
+
+UPLOAD_PRICE_CHECK_SQL = (
+    f"WITH s AS (SELECT StockCode, InvoiceTime, MAX(_id) AS _id, ARG_MAX(UnitPrice, _id) AS UnitPrice FROM ({SALES_HISTORY_SQL}) "
+    "WHERE Quantity > 0 AND UnitPrice > 0 GROUP BY ALL), "
+    f"r AS (SELECT *, {INVOICE_TIME_SQL} AS t FROM ({CONFORM_LINES_SQL})) "
+    "SELECT source_file, sheet_row, r.StockCode, r.UnitPrice, s._id AS SaleId, s.UnitPrice AS PriceInForce, "
+    "r.UnitPrice / s.UnitPrice - 1 AS Deviation FROM r ASOF LEFT JOIN s ON r.StockCode = s.StockCode AND r.t >= s.InvoiceTime"
+)
+
+
 REPEATED_UPLOADS_SQL = (
     f"WITH h AS (SELECT DISTINCT source_file AS f, {', '.join(LINE_COLUMNS)} FROM sheet_rows), "
     "n AS (SELECT f, COUNT(*) AS n FROM h GROUP BY f), "
