@@ -31,7 +31,7 @@ from ledgerframe.operators import (
     sequences,
     uploads,
 )
-from ledgerframe.plans import export, imports, reports, store, workbook_imports
+from ledgerframe.plans import export, imports, reports, sales_report, store, workbook_imports
 from ledgerframe.schema import BINARY_FILE_SCHEMA, SHEET_ROW_SCHEMA
 from ledgerframe.session import new_work_dir
 from ledgerframe.sources import sheets, workbooks
@@ -631,3 +631,16 @@ def shop_product_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Web shop products that are wholesale products, found by their descriptions."""
     shop = products.product_descriptions(spark.read.parquet(f"{base_dir}/shop_lines.parquet"))
     return catalogues.matching_descriptions(shop, products.product_descriptions(_lines(spark, base_dir)))
+
+
+def uploads_to_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Import, clean and report the sales of all uploaded workbooks per month and country."""
+    return sales_report.uploads_to_sales_report(_workbook_files(spark, base_dir), new_work_dir(spark, "sales_report"))
+
+
+def invoice_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one JSON document per invoice, with its lines inside, and read them back."""
+    target = new_work_dir(spark, "invoice_documents")
+    checked = history.checked_lines(_documents(spark, base_dir))
+    invoices.invoice_documents(history.usable_lines(checked, "Description")).write.json(target)
+    return spark.read.schema(invoices.DOCUMENT_SCHEMA).json(target)

@@ -23,7 +23,12 @@ def country_spellings(lines: DataFrame) -> DataFrame:
 
 
 def checked_lines(documents: DataFrame) -> DataFrame:
-    """One document per distinct content, with its invoice time, usual country name and ``Reason``.
+    """One document per distinct content, with its invoice time, usual country name and ``Reason``."""
+    return judge_lines(dedupe_lines(documents), country_spellings(documents))
+
+
+def judge_lines(distinct: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Distinct lines with their ``InvoiceTime``, usual country name (``Usual``) and ``Reason``.
 
     ``Reason`` says why a line can't be used in reports; it is null for good lines.
     """
@@ -32,18 +37,17 @@ def checked_lines(documents: DataFrame) -> DataFrame:
     endless = F.when(F.isnan(price) | (F.abs(price) == float("inf")), "UnitPrice is not finite")
     untimed = F.when(F.col("InvoiceTime").isNull(), "InvoiceDate gives no time")
     return (
-        dedupe_lines(documents)
-        .join(country_spellings(documents), "Country", "left")
+        distinct.join(spellings, "Country", "left")
         .withColumn("InvoiceTime", invoice_time().cast("timestamp"))
         .withColumn("Reason", F.coalesce(*missing, endless, untimed))
     )
 
 
-def usable_lines(checked: DataFrame) -> DataFrame:
-    """The sales history: good lines with typed time, exact amount and unified country."""
+def usable_lines(checked: DataFrame, *more: str) -> DataFrame:
+    """The sales history: good lines with typed time, exact amount and unified country, and ``more`` of their columns."""
     return checked.where(F.col("Reason").isNull()).select(
         "_id", "InvoiceNo", "StockCode", "Quantity", "InvoiceTime", "UnitPrice",
-        money_double(line_amount()).alias("Amount"), "CustomerID", F.col("Usual").alias("Country"),
+        money_double(line_amount()).alias("Amount"), "CustomerID", F.col("Usual").alias("Country"), *more,
     )
 
 

@@ -129,3 +129,27 @@ BASKET_SIZES_SQL = (
     "SELECT products, COUNT(*) AS invoices FROM (SELECT InvoiceNo, COUNT(DISTINCT StockCode) AS products "
     "FROM invoice_lines WHERE InvoiceNo IS NOT NULL GROUP BY InvoiceNo) t GROUP BY products"
 )
+
+
+DOCUMENT_SCHEMA = (
+    "InvoiceNo string, InvoiceTime timestamp, CustomerID string, Country string, Total double, "
+    "Lines array<struct<StockCode: string, Description: string, Quantity: bigint, UnitPrice: double, Amount: double>>"
+)
+
+
+def invoice_documents(history: DataFrame) -> DataFrame:
+    """One nested document per invoice: its earliest time, usual customer and country, total and lines.
+
+    ``history`` holds the cleaned sales with their ``Description``.  Lines are
+    in the order in which they were stored; ties for customer and country go
+    to the smallest text.
+    """
+    fields = ["StockCode", "Description", "Quantity", "UnitPrice", "Amount"]
+    lines = F.array_sort(F.collect_list(F.struct("_id", *fields)))
+    return history.groupBy("InvoiceNo").agg(
+        F.min("InvoiceTime").alias("InvoiceTime"),
+        F.mode("CustomerID", True).alias("CustomerID"),
+        F.mode("Country", True).alias("Country"),
+        money_double(F.try_sum(line_amount())).alias("Total"),
+        F.transform(lines, lambda line: F.struct(*(line[f].alias(f) for f in fields))).alias("Lines"),
+    )
