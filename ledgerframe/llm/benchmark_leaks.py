@@ -13,6 +13,7 @@ from __future__ import annotations
 import string
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -106,15 +107,25 @@ class Items:
         """(item, first word, similarity) of the best window for each item that the text leaks."""
         shingles = passage_shingles(text)
         best: dict[int, tuple[float, int]] = {}
+        judged: dict[bytes, list[tuple[int, float]]] = {}
         for start, size in self.windows(shingles):
             window = shingles[start : start + size]
-            for item in self.index.near(fingerprint(window)).tolist():
-                alike = similarity(window, self.shingles[item])
-                if alike >= SIMILARITY:
-                    best[item] = max(best.get(item, (0.0, 0)), (alike, -start))
+            # Repetitive texts have many equal windows.
+            key = window.tobytes()
+            if key not in judged:
+                near = self.index.near(fingerprint(window)).tolist()
+                judged[key] = [(i, a) for i in near if (a := similarity(window, self.shingles[i])) >= SIMILARITY]
+            for item, alike in judged[key]:
+                best[item] = max(best.get(item, (0.0, 0)), (alike, -start))
         return [(item, -start, alike) for item, (alike, start) in sorted(best.items())]
 
 
+@lru_cache(maxsize=1)
+def prepared_items(texts: tuple[bytes, ...]) -> Items:
+    """The items of one pass, prepared once in each Python worker."""
+    return Items(list(texts))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """List the benchmark items found in each document.
 
@@ -140,10 +151,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _find(docs: DataFrame, names: list, texts: list[bytes], schema: T.StructType) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(texts)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(texts))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = Items(shared.value)
+        items = prepared_items(shared.value)
         for batch in batches:
             found = [(d, *leak) for d, t in zip(batch.column("doc_id").to_pylist(), text_bytes(batch), strict=True) for leak in items.leaks(t)]
             columns = list(zip(*found)) or [(), (), (), ()]

@@ -27,7 +27,8 @@ from ledgerframe.llm.components import connected_components
 from ledgerframe.llm.texts import text_bytes
 from ledgerframe.session import new_work_dir
 
-SHARD_SIZE = 16_384
+#: Large shards have few boundaries to copy fingerprints across: 10 million random ones make under 4 copies each.
+SHARD_SIZE = 1 << 18
 SAMPLE_SIZE = 200_000
 _BITS_OF = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _COLUMN = np.arange(8) * 256
