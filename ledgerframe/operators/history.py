@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerframe.functions.dates import INVOICE_TIME_SQL, invoice_time
 from ledgerframe.functions.money import line_amount, money_double
 from ledgerframe.operators.quality import DEDUPE_LINES_SQL, dedupe_lines
+from ledgerframe.session import new_work_dir
 
 
 def country_spellings(lines: DataFrame) -> DataFrame:
@@ -32,6 +33,10 @@ def judge_lines(distinct: DataFrame, spellings: DataFrame) -> DataFrame:
 
     ``Reason`` says why a line can't be used in reports; it is null for good lines.
     """
+    spark, path = distinct.sparkSession, new_work_dir(distinct.sparkSession, "country-spellings")
+    # Stored first, so that Spark knows how small they are and needn't deal the lines by country.
+    spellings.write.parquet(path)
+    spellings = spark.read.schema("Country string, Usual string").parquet(path)
     price = F.col("UnitPrice")
     missing = [F.when(F.col(c).isNull(), f"no {c}") for c in ["InvoiceNo", "StockCode", "Quantity", "UnitPrice"]]
     endless = F.when(F.isnan(price) | (F.abs(price) == float("inf")), "UnitPrice is not finite")
