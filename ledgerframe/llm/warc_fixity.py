@@ -9,13 +9,22 @@ one comparison for each file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LEAF_BYTES = 1 << 16
 FAN_OUT_BITS = 6
 LEVELS = 3  # one range of the top level covers 256 MiB
 
+_END = b"\r\n\r\n"
+_VERSION = b"WARC/1.1\r\n"
+_LENGTH, _PAGE = (re.compile(rb"\r\n" + name + rb": (\d{1,18})\r\n") for name in (b"Content-Length", b"WARC-Page-ID"))
+_BATCH_BYTES = 4 << 20
+
 
 def warc_records(pages: DataFrame, files: int, date: str) -> DataFrame:
     """Write pages as WARC response records, dealt over ``files`` archives.
@@ -24,22 +33,88 @@ def warc_records(pages: DataFrame, files: int, date: str) -> DataFrame:
     ``offset``, ``page_id`` and ``record`` (the record's bytes).  ``date`` is the
     time of capture to state, such as ``2025-01-31T00:00:00Z``.  Records lie in
     order of ``page_id`` without gaps.  A null page is an empty body, a null
-    ``url`` an empty target.  Choose ``files`` so that one archive fits into a task.
+    ``url`` an empty target.  The extension field ``WARC-Page-ID`` states the
+    page.  Choose ``files`` so that one archive fits into a task.
     """
     body = F.coalesce(F.col("html"), F.lit(""))
     block = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"), body)
     name = F.sha2(F.concat_ws("\n", F.coalesce(F.col("page_id").cast("string"), F.lit("")), "url", "html"), 256)
     record = F.concat(
         F.lit(f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Date: {date}\r\nWARC-Record-ID: <urn:sha256:"), name, F.lit(">\r\nWARC-Target-URI: "),
-        F.coalesce("url", F.lit("")), F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "),
+        F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20"), F.lit("\r\nWARC-Page-ID: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
+        F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"), F.lit("\r\n\r\n"), block, F.lit("\r\n\r\n"),
     ).cast("binary")
     placed = pages.select(F.pmod(F.xxhash64("page_id", "url", "html"), F.lit(files)).cast("int").alias("file"), "page_id", record.alias("record"))
+    # As many partitions as archives, so that tasks stay small however many pages there are.
+    placed = placed.repartition(files, "file")
     order = Window.partitionBy("file").orderBy("page_id", "record").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum(F.octet_length("record").cast("bigint")).over(order), F.lit(0))
     return placed.select("file", offset.alias("offset"), "page_id", "record")
 
 
+def write_archives(records: DataFrame, path: str, files: int) -> None:
+    """Write :func:`warc_records` as WARC files below ``path``: archive 7 is the one file in the folder ``file=7``.
+
+    Spark's text writer ends every record with the two empty lines that the
+    format asks for, so the last four bytes of each ``record`` are left to it.
+    It also names the files, which therefore end in ``.txt``.
+    """
+    block = F.substring("record", F.lit(1), F.octet_length("record") - len(_END)).cast("string")
+    ordered = records.repartition(files, "file").sortWithinPartitions("file", "offset")
+    ordered.select("file", block.alias("value")).write.partitionBy("file").option("lineSep", _END.decode()).text(path)
+
+
+def split_archive(content: bytes) -> Iterator[tuple[int, int]]:
+    """Where each record of a WARC file starts and ends.
+
+    Records are told apart by their stated lengths.  Where a damaged header
+    states none that holds, all bytes up to the next header count as one record.
+    """
+    at = 0
+    while at < len(content):
+        head = content.find(_END, at)
+        stated = _LENGTH.search(content, at, head + 2) if head >= 0 and content.startswith(_VERSION, at) else None
+        end = head + 2 * len(_END) + int(stated[1]) if stated else 0
+        if not stated or content[end - len(_END) : end] != _END:
+            following = content.find(_END + _VERSION, at)
+            end = len(content) if following < 0 else following + len(_END)
+        yield at, end
+        at = end
+
+
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The records of all WARC files that :func:`write_archives` wrote below ``path``.
+
+    Returns ``file``, ``offset``, ``page_id`` and ``record``.  ``page_id`` is null
+    where the header states none or is damaged.  No files give no rows.
+    """
+    def batch(file: int, found: list[tuple[int, int | None, bytes]]) -> pa.RecordBatch:
+        offsets, pages, records = zip(*found)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([file] * len(found), pa.int32()), pa.array(offsets, pa.int64()), pa.array(pages, pa.int64()), pa.array(records, pa.binary())],
+            ["file", "offset", "page_id", "record"],
+        )
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for files in batches:
+            for file, content in zip(files.column("file").to_pylist(), files.column("content"), strict=True):
+                content, found, held = content.as_py(), [], 0
+                for start, end in split_archive(content):
+                    page = _PAGE.search(content, start, max(start, content.find(_END, start, end) + 2))
+                    found.append((start, int(page[1]) if page else None, content[start:end]))
+                    held += end - start
+                    if held >= _BATCH_BYTES:
+                        yield batch(file, found)
+                        found, held = [], 0
+                if found:
+                    yield batch(file, found)
+
+    stored = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    numbered = stored.select(F.regexp_extract("path", r"file=(\d+)/[^/]*$", 1).cast("int").alias("file"), "content")
+    return numbered.mapInArrow(records, "file int, offset bigint, page_id bigint, record binary")
+
+
 def record_hashes(records: DataFrame) -> DataFrame:
     """``file``, ``offset``, ``length`` and SHA-256 ``hash`` of every record."""
     return records.select("file", "offset", F.octet_length("record").cast("bigint").alias("length"), F.sha2("record", 256).alias("hash"))
