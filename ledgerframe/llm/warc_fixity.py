@@ -46,22 +46,25 @@ def warc_records(pages: DataFrame, files: int, date: str) -> DataFrame:
         F.octet_length(block).cast("string"), F.lit("\r\n\r\n"), block, F.lit("\r\n\r\n"),
     ).cast("binary")
     placed = pages.select(F.pmod(F.xxhash64("page_id", "url", "html"), F.lit(files)).cast("int").alias("file"), "page_id", record.alias("record"))
-    # As many partitions as archives, so that tasks stay small however many pages there are.
-    placed = placed.repartition(files, "file")
+    # One partition for each archive, so that tasks stay small however many pages there are.
+    placed = placed.repartitionById(files, F.col("file"))
     order = Window.partitionBy("file").orderBy("page_id", "record").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum(F.octet_length("record").cast("bigint")).over(order), F.lit(0))
     return placed.select("file", offset.alias("offset"), "page_id", "record")
 
 
-def write_archives(records: DataFrame, path: str, files: int) -> None:
-    """Write :func:`warc_records` as WARC files below ``path``: archive 7 is the one file in the folder ``file=7``.
+def write_archives(records: DataFrame, path: str) -> None:
+    """Write records as WARC files below ``path``: archive 7 is the one file in the folder ``file=7``.
+
+    Each archive must lie in one partition, as :func:`warc_records` and
+    :func:`read_archives` return it; so nothing is shuffled here.
 
     Spark's text writer ends every record with the two empty lines that the
     format asks for, so the last four bytes of each ``record`` are left to it.
     It also names the files, which therefore end in ``.txt``.
     """
     block = F.substring("record", F.lit(1), F.octet_length("record") - len(_END)).cast("string")
-    ordered = records.repartition(files, "file").sortWithinPartitions("file", "offset")
+    ordered = records.sortWithinPartitions("file", "offset")
     ordered.select("file", block.alias("value")).write.partitionBy("file").option("lineSep", _END.decode()).text(path)
 
 

@@ -32,13 +32,13 @@ def test_archives_are_warc_files_and_give_back_their_records(spark, tmp_path):
     odd = [(900, "http://example.com/a b\r\nc", "x\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\ny"), (901, "http://example.com/\u00e9", "\u00fc\r\n\r\n"), (902, "http://example.com/long", "z" * 9_000_000)]
     pages = spark.createDataFrame(PAGES + odd, "page_id long, url string, html string")
     records = warc_records(pages, 3, "2025-01-31T00:00:00Z")
-    write_archives(records, str(tmp_path / "one"), 3)
+    write_archives(records, str(tmp_path / "one"))
     files = sorted((tmp_path / "one").glob("file=*/part-*"))
     assert [f.parent.name for f in files] == ["file=0", "file=1", "file=2"]
     assert all(f.read_bytes().startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") for f in files)
     found = read_archives(spark, str(tmp_path / "one"))
     assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, records.select(found.columns).collect()), key=str)
-    write_archives(records.limit(0), str(tmp_path / "none"), 1)
+    write_archives(records.limit(0), str(tmp_path / "none"))
     assert read_archives(spark, str(tmp_path / "none")).collect() == []
 
 
