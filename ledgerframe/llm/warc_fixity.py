@@ -10,6 +10,7 @@ one comparison for each file.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -61,11 +62,29 @@ def write_archives(records: DataFrame, path: str) -> None:
 
     Spark's text writer ends every record with the two empty lines that the
     format asks for, so the last four bytes of each ``record`` are left to it.
-    It also names the files, which therefore end in ``.txt``.
+    It also names the files, which therefore end in ``.txt.gz``.
     """
     block = F.substring("record", F.lit(1), F.octet_length("record") - len(_END)).cast("string")
     ordered = records.sortWithinPartitions("file", "offset")
-    ordered.select("file", block.alias("value")).write.partitionBy("file").option("lineSep", _END.decode()).text(path)
+    ordered.select("file", block.alias("value")).write.partitionBy("file").text(path, compression="gzip", lineSep=_END.decode())
+
+
+def unpacked(content: bytes) -> bytes:
+    """The records of a WARC file, packed by gzip as a whole, one by one or not at all; of a damaged gzip file those before the damage."""
+    if not content.startswith(b"\x1f\x8b"):
+        return content
+    parts, packed = [], zlib.decompressobj(31)
+    try:
+        for at in range(0, len(content), 1 << 16):
+            rest = content[at : at + (1 << 16)]
+            while rest:
+                parts.append(packed.decompress(rest))
+                rest = packed.unused_data
+                if packed.eof:
+                    packed = zlib.decompressobj(31)
+    except zlib.error:
+        pass
+    return b"".join(parts)
 
 
 def split_archive(content: bytes) -> Iterator[tuple[int, int]]:
@@ -102,7 +121,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for files in batches:
             for file, content in zip(files.column("file").to_pylist(), files.column("content"), strict=True):
-                content, found, held = content.as_py(), [], 0
+                content, found, held = unpacked(content.as_py()), [], 0
                 for start, end in split_archive(content):
                     page = _PAGE.search(content, start, max(start, content.find(_END, start, end) + 2))
                     found.append((start, int(page[1]) if page else None, content[start:end]))

@@ -1,8 +1,10 @@
 """Fixity audits of page archives with known damage, made for the test."""
 
+import gzip
+
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.warc_fixity import audit_replicas, read_archives, split_archive, warc_records, write_archives
+from ledgerframe.llm.warc_fixity import audit_replicas, read_archives, split_archive, unpacked, warc_records, write_archives
 
 PAGES = [(i, f"http://example.com/{i}", "<p>page</p>" * (i * 37 % 900)) for i in range(300)] + [(None, None, None), (7, "http://example.com/7", None), (8, None, ""), (8, None, "")]
 
@@ -35,7 +37,7 @@ def test_archives_are_warc_files_and_give_back_their_records(spark, tmp_path):
     write_archives(records, str(tmp_path / "one"))
     files = sorted((tmp_path / "one").glob("file=*/part-*"))
     assert [f.parent.name for f in files] == ["file=0", "file=1", "file=2"]
-    assert all(f.read_bytes().startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") for f in files)
+    assert all(gzip.decompress(f.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") for f in files)
     found = read_archives(spark, str(tmp_path / "one"))
     assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, records.select(found.columns).collect()), key=str)
     write_archives(records.limit(0), str(tmp_path / "none"))
@@ -54,3 +56,13 @@ def test_damaged_headers_hide_no_other_record():
     cut = b"".join(whole)[:-6]
     assert list(split_archive(cut)) == [*zip(starts[:3], starts[1:4], strict=True), (starts[3], len(cut))]
     assert list(split_archive(b"")) == []
+
+
+def test_damaged_gzip_files_keep_what_lies_before_the_damage():
+    whole = b"".join(b"%d " % (i * i) for i in range(90_000))
+    packed = gzip.compress(whole)
+    assert unpacked(packed) == unpacked(gzip.compress(whole[:999]) + gzip.compress(whole[999:])) == unpacked(whole) == whole
+    half = len(packed) // 2
+    for broken in (packed[:half], packed[:half] + bytes(4000) + packed[half + 4000 :]):
+        found = unpacked(broken)
+        assert found != whole and len(found) > len(whole) // 4 and found[: len(whole) // 4] == whole[: len(whole) // 4]
