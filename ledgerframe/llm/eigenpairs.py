@@ -56,22 +56,38 @@ def _cut(symmetric: np.ndarray, wanted: int, low: float, high: float) -> tuple[f
     return least, found
 
 
+def _lowered(symmetric: np.ndarray, above: int, low: float, high: float) -> float:
+    """An upper bound nearer to the largest eigenvalue between two bounds; ``above`` exceed it, as they do ``high``.
+
+    Eigenvalues that lie close together can only be told apart by an interval about as narrow as they are.
+    """
+    while high - low > 1e-8 * high and count_above(symmetric, (low + high) / 2) == above:
+        high = (low + high) / 2
+    return high
+
+
 def _project(symmetric: np.ndarray, low: float, high: float, count: int) -> np.ndarray:
     """An orthonormal basis of the eigenvectors between two bounds that enclose ``count`` eigenvalues."""
     size, centre, radius = len(symmetric), (low + high) / 2, (high - low) / 2
     points, weights = np.polynomial.legendre.leggauss(NODES)
     turns = np.exp(0.5j * np.pi * (1 + points))
     inverses = [np.linalg.inv((centre + radius * t) * np.eye(size) - symmetric) for t in turns]
-    basis = np.random.default_rng(0).standard_normal((size, min(size, 2 * count + 8)))
     small = 1e-11 * high + 1e-14 * np.linalg.norm(symmetric)
-    for _ in range(_ROUNDS):
-        integral = sum((w / 2 * radius * t * inverse @ basis).real for t, w, inverse in zip(turns, weights, inverses, strict=True))
-        values, basis = rayleigh_ritz(symmetric, integral)
-        error = np.linalg.norm(symmetric @ basis - basis * values, axis=0)
-        inside = (values > low) & (values < high) & (error <= small)
-        if inside.sum() == count:
-            return basis[:, inside]
-    raise ArithmeticError(f"found {inside.sum()} of {count} eigenvalues between {low} and {high}")
+    width = min(size, 2 * count + 8)
+    while True:
+        basis = np.random.default_rng(0).standard_normal((size, width))
+        for _ in range(_ROUNDS if width < size else 1):
+            integral = sum((w / 2 * radius * t * inverse @ basis).real for t, w, inverse in zip(turns, weights, inverses, strict=True))
+            values, basis = rayleigh_ritz(symmetric, integral)
+            error = np.linalg.norm(symmetric @ basis - basis * values, axis=0)
+            inside = (values > low) & (values < high) & (error <= small)
+            if inside.sum() == count:
+                return basis[:, inside]
+        if width == size:
+            # The basis spans everything, so the values are exact; only rounding at a bound can have hidden one.
+            return basis[:, np.abs(values - centre).argsort()[:count]]
+        # More eigenvalues lie close outside than the basis has room for.
+        width = min(size, 2 * width)
 
 
 def rayleigh_ritz(symmetric: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +114,7 @@ def largest_eigenpairs(symmetric: np.ndarray, most: int, least_part: float = 1e-
             bound = high / _SPAN
             found = count_above(symmetric, bound)
         if found > before:
-            bases.append(_project(symmetric, bound, high, found - before))
+            bases.append(_project(symmetric, bound, _lowered(symmetric, before, bound, high), found - before))
         high, before = bound, found
     values, vectors = rayleigh_ritz(symmetric, np.hstack(bases))
     return values[:most], vectors[:, :most]

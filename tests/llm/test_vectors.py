@@ -89,3 +89,14 @@ def test_eigenpairs_with_ties_and_wide_ranges(values):
     assert np.allclose(found, [v for v in values if v > 2e-11][:12], rtol=1e-4)
     assert np.allclose(symmetric @ vectors, vectors * found, atol=1e-12)
     assert count_above(symmetric, 0.7) == sum(v > 0.7 for v in values)
+
+
+@pytest.mark.parametrize("spread", [1e-2, 1e-4, 1e-7, 1e-10])
+def test_eigenpairs_that_lie_close_together(spread):
+    random = np.random.default_rng(4)
+    turn, values = np.linalg.qr(random.normal(size=(64, 64)))[0], 1 + spread * random.normal(size=64)
+    symmetric = turn * values @ turn.T
+    found, vectors = largest_eigenpairs((symmetric + symmetric.T) / 2, 32)
+    assert np.allclose(found, np.sort(values)[:-33:-1], rtol=1e-13)
+    assert np.allclose(vectors.T @ vectors, np.eye(32), atol=1e-12)
+    assert np.allclose(symmetric @ vectors, vectors * found, atol=1e-12)
