@@ -1,16 +1,19 @@
 """Market-basket analysis: products bought together, frequent itemsets, association rules.
 
 A basket is a sales invoice (number not starting with C or A) with its
-distinct product codes.  Frequent itemsets come from Spark's parallel
-FP-Growth, which grows conditional pattern trees per item group instead of
-enumerating item pairs inside baskets.  Frequent pairs alone are counted
-faster from baskets of frequent codes.  Support thresholds are applied exactly as
+distinct product codes.  Frequent itemsets grow from frequent codes, one code at
+a time, and are counted on baskets stored as bits.  Support thresholds are applied exactly as
 ``invoices / baskets >= min_support`` on the counted result.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from collections.abc import Callable, Iterator
+from itertools import combinations, groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
@@ -33,29 +36,85 @@ def sales_baskets(lines: DataFrame) -> DataFrame:
     return sales.groupBy("InvoiceNo").agg(F.array_sort(F.collect_set("StockCode")).alias("items"))
 
 
-def _frequent_itemsets_of(baskets: DataFrame, n: int, min_support: float, num_partitions: int | None = None) -> DataFrame:
-    # A hair below the threshold so FP-Growth's ceil(min_support * n) never loses a
-    # set sitting exactly on it; the exact test follows.
-    fp = FPGrowth(itemsCol="items", minSupport=min_support * (1 - 1e-9), minConfidence=1.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
-    found = fp.fit(baskets.where(F.size("items") > 0)).freqItemsets
-    support = F.col("freq") / F.lit(float(n))
-    return found.where(support >= min_support).select(
-        F.array_sort("items").alias("items"), F.col("freq").alias("invoices"), support.alias("support")
-    )
+def _marked(codes: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Blocks of baskets as bits: for each code one row of bits, which tells the baskets that hold it."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items = batch.column("items")
+            code = pc.fill_null(pc.index_in(items.flatten(), pa.array(codes, items.type.value_type)), -1).to_numpy()
+            basket = np.repeat(np.arange(len(items)), items.value_lengths().to_numpy())
+            held = np.zeros((len(codes), -(-len(items) // 64) * 64), bool)
+            held[code[code >= 0], basket[code >= 0]] = True
+            yield pa.RecordBatch.from_arrays([pa.array([np.packbits(held, axis=1).tobytes()], pa.binary())], ["bits"])
+
+    return mark
+
+
+def _held_together(blocks: DataFrame, codes: int, sets: list[tuple[int, ...]]) -> np.ndarray:
+    """In how many baskets each set of codes (by number) occurs."""
+    wanted = np.array(sets, np.int32)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(len(wanted), np.int64)
+        for batch in batches:
+            for block in batch.column("bits"):
+                bits = np.frombuffer(block.as_buffer(), np.uint64).reshape(codes, -1)
+                for at in range(0, len(wanted), 1024):
+                    first, *others = wanted[at : at + 1024].T
+                    together = bits[first]
+                    for code in others:
+                        together &= bits[code]
+                    found[at : at + 1024] += np.bitwise_count(together).sum(1, dtype=np.int64)
+        seen = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(found[seen])], ["at", "n"])
+
+    total = np.zeros(len(wanted), np.int64)
+    added = blocks.mapInArrow(count, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    total[added["at"].to_numpy()] = added["n"].to_numpy()
+    return total
+
+
+def _one_larger(sets: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """The sets of one more code that can be frequent: those without an infrequent part.  ``sets`` are sorted."""
+    known, larger = set(sets), []
+    for _, alike in groupby(sets, key=lambda s: s[:-1]):
+        for a, b in combinations(alike, 2):
+            new = (*a, b[-1])
+            if all(new[:i] + new[i + 1 :] in known for i in range(len(a) - 1)):
+                larger.append(new)
+    return larger
 
 
 def frequent_itemsets(lines: DataFrame, min_support: float = 0.02, num_partitions: int | None = None) -> DataFrame:
-    """Every set of codes held together by at least ``min_support`` of the sales invoices."""
+    """Every set of codes held together by at least ``min_support`` of the sales invoices.
+
+    Sets grow by one code at a time, and each step counts all that can still be
+    frequent in one pass over the baskets.  Only the codes that are frequent by
+    themselves are kept there, as bits.  The Spark driver holds the frequent
+    sets, whose number depends on ``min_support`` and not on that of the invoices.
+    ``num_partitions`` deals the baskets to that many tasks.
+    """
     spark = lines.sparkSession
     work_root(spark)
-    # Baskets are counted and then mined; checkpointing builds them once.
-    baskets = sales_baskets(lines).checkpoint()
+    # Baskets are counted and then marked; checkpointing builds them once.
+    baskets = sales_baskets(lines).select("items").checkpoint()
     n = baskets.count()
-    if n == 0:
+    sold = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("k"))
+    frequent = dict(map(tuple, sold.where(F.col("k") / F.lit(float(max(1, n))) >= min_support).collect()))
+    codes = sorted(frequent)
+    if not codes:
         return spark.createDataFrame([], ITEMSETS_SCHEMA)
-    return _frequent_itemsets_of(baskets, n, min_support, num_partitions)
+    if num_partitions:
+        baskets = baskets.repartition(num_partitions)
+    blocks = baskets.mapInArrow(_marked(codes), "bits binary").checkpoint()
+    sets, counts = [(i,) for i in range(len(codes))], [frequent[c] for c in codes]
+    found = []
+    while sets:
+        kept = [(s, int(k)) for s, k in zip(sets, counts, strict=True) if k and k / n >= min_support]
+        found += [([codes[i] for i in s], k, k / n) for s, k in kept]
+        sets = _one_larger([s for s, _ in kept])
+        counts = _held_together(blocks, len(codes), sets) if sets else []
+    return spark.createDataFrame(found, ITEMSETS_SCHEMA)
 
 
 def product_pairs(lines: DataFrame, min_support: float = 0.01) -> DataFrame:

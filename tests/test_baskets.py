@@ -82,3 +82,29 @@ def test_pairs_agree_with_the_mined_sets(lines):
     pairs = sorted(tuple(r) for r in baskets.product_pairs(lines, 0.2).collect())
     mined = [r for r in baskets.frequent_itemsets(lines, 0.2).collect() if len(r["items"]) == 2]
     assert pairs and pairs == sorted((*r["items"], r["invoices"], r["support"]) for r in mined)
+
+
+@pytest.fixture()
+def many_baskets(spark):
+    """Invented invoices of four codes each, read in many small blocks."""
+    rows = [(i, f"p{(i * step + i // 7) % 9}") for i in range(700) for step in (1, 2, 3, 5)]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    yield spark.createDataFrame([_line(str(i), code) for i, code in rows], LINE_SCHEMA)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def _counted(rows):
+    held = {}
+    for r in rows:
+        held.setdefault(r["InvoiceNo"], set()).add(r["StockCode"])
+    codes = sorted(set().union(*held.values()))
+    sets = [s for size in range(1, 5) for s in combinations(codes, size)]
+    return {s: n for s in sets if (n := sum(set(s) <= b for b in held.values())) / len(held) >= 0.02}, len(held)
+
+
+def test_itemsets_add_up_over_blocks(many_baskets):
+    found, n = _counted(many_baskets.collect())
+    got = [(tuple(r["items"]), r["invoices"], r["support"]) for r in baskets.frequent_itemsets(many_baskets, num_partitions=3).collect()]
+    assert max(map(len, found)) >= 3
+    assert_same_rows(got, [(k, v, v / n) for k, v in found.items()])
