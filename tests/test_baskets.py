@@ -108,3 +108,15 @@ def test_itemsets_add_up_over_blocks(many_baskets):
     got = [(tuple(r["items"]), r["invoices"], r["support"]) for r in baskets.frequent_itemsets(many_baskets, num_partitions=3).collect()]
     assert max(map(len, found)) >= 3
     assert_same_rows(got, [(k, v, v / n) for k, v in found.items()])
+
+
+def test_rules_add_up_over_blocks(many_baskets):
+    found, n = _counted(many_baskets.collect())
+    expected = []
+    for s, count in found.items():
+        for c in s if len(s) > 1 else ():
+            rest = tuple(x for x in s if x != c)
+            if count / found[rest] >= 0.5:
+                expected.append((rest, c, count / found[rest], count / found[rest] / (found[(c,)] / n), count / n))
+    assert expected
+    assert_same_rows([(tuple(r[0]), *r[1:]) for r in baskets.association_rules(many_baskets).collect()], expected)
