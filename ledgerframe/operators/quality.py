@@ -8,22 +8,40 @@ can concentrate the work in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.dates import is_dayfirst_date, is_iso_date
 from ledgerframe.schema import LINE_COLUMNS
 
 
+def _by_content(lines: DataFrame, whole_invoices: bool = False) -> GroupedData:
+    """Lines grouped by their whole content, copies dealt to one task before any are combined.
+
+    Most contents occur once, so combining them file by file first would only
+    hold and sort whole files in memory.  Lines of an invoice travel together,
+    which packs them well.  Four parts of each invoice keep a huge one out of a
+    single task; with ``whole_invoices`` a later grouping by invoice needs no
+    further shuffle.
+    """
+    if whole_invoices:
+        return lines.repartition("InvoiceNo").groupBy(*LINE_COLUMNS)
+    part = F.pmod(F.xxhash64("StockCode"), F.lit(4)).alias("__part")
+    return lines.select("*", part).repartition("InvoiceNo", "__part").groupBy(*LINE_COLUMNS, "__part")
+
+
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Every content stored at least twice, with its number of copies."""
     counted = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("Copies"))
     return counted.where(F.col("Copies") >= 2)
 
 
-def dedupe_lines(documents: DataFrame) -> DataFrame:
-    """One document per distinct content: the earliest inserted (smallest ``_id``)."""
-    kept = documents.groupBy(*LINE_COLUMNS).agg(F.min("_id").alias("_id"))
+def dedupe_lines(documents: DataFrame, whole_invoices: bool = False) -> DataFrame:
+    """One document per distinct content: the earliest inserted (smallest ``_id``).
+
+    ``whole_invoices`` keeps each invoice in one partition, for a caller that groups by invoice next.
+    """
+    kept = _by_content(documents, whole_invoices).agg(F.min("_id").alias("_id"))
     return kept.select("_id", *LINE_COLUMNS)
 
 
