@@ -32,8 +32,8 @@ def _by_content(lines: DataFrame, whole_invoices: bool = False) -> GroupedData:
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Every content stored at least twice, with its number of copies."""
-    counted = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("Copies"))
-    return counted.where(F.col("Copies") >= 2)
+    counted = _by_content(lines).agg(F.count(F.lit(1)).alias("Copies"))
+    return counted.where(F.col("Copies") >= 2).drop("__part")
 
 
 def dedupe_lines(documents: DataFrame, whole_invoices: bool = False) -> DataFrame:
