@@ -96,10 +96,9 @@ def lines_quality_summary(lines: DataFrame) -> DataFrame:
     """One row: nulls, signs, zero prices, date spellings and repeated rows over all lines.
 
     Every figure depends on the content only, so the lines are first reduced
-    to distinct contents with their copy counts (one shuffle, combined on the
-    map side); the summary is then a weighted sum over contents.
+    to distinct contents with their copy counts (one shuffle); the summary is then a weighted sum over contents.
     """
-    contents = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
+    contents = _by_content(lines).agg(F.count(F.lit(1)).alias("__n"))
     n = F.col("__n")
 
     def weighted(cond):
