@@ -51,17 +51,18 @@ def _distinct_with_null(c: str):
 
 
 def _varies(c: str):
-    """True when ``c`` takes two or more values in the group, null counting as a value."""
-    col = F.col(c)
-    has_null = F.max(col.isNull().cast("int")) == 1
-    has_value = F.count(col) > 0
-    return (F.min(col) != F.max(col)) | (has_null & has_value)
+    """True when ``c`` takes two or more values in the group, null counting as a value.
+
+    Compares 64-bit hashes: least and greatest numbers are kept in place, where texts would need sorting.
+    """
+    value = F.xxhash64(F.col(c).isNull(), c)
+    return F.min(value) != F.max(value)
 
 
 def invoice_conflicts(lines: DataFrame) -> DataFrame:
     """Invoices whose lines disagree on customer, country or invoice date text.
 
-    A first pass finds the disagreeing invoices with min/max/null flags, which
+    A first pass finds the disagreeing invoices by their least and greatest hashes, which
     combine on the map side into one row per invoice.  Exact distinct counts
     are then taken only over the lines of those invoices, instead of
     expanding every line once per counted column.
