@@ -15,25 +15,25 @@ def latest_before(asked: DataFrame, events: DataFrame, key: str, order: list[str
 
     One key may hold a large part of all rows, so keys are dealt by day.  Each
     day begins with the last event of the days before, found from one row per
-    key and day.
+    key and day.  Events that have a ``day`` should be dealt by key and day
+    already: they stay where they are, and only the other rows travel to them.
     """
+    if "day" not in events.columns:
+        events = events.withColumn("day", F.to_date("time")).repartition(key, "day")
     event = F.struct("time", *order)
     kind = events.select(event.alias("event")).schema["event"].dataType
     row = F.struct(*(F.col(f"`{c}`") for c in asked.columns))
     placed = F.col(key).isNotNull() & F.col("time").isNotNull()
-    day = F.to_date("time").alias("day")
     asked = asked.withColumn("row", row).select(F.col(key).alias("key"), "time", "row", placed.alias("placed"))
-    asking = asked.where("placed").select("key", day, "time", F.lit(2).alias("turn"), "row", F.lit(None).cast(kind).alias("event"))
-    happened = events.where(placed).select(
-        F.col(key).alias("key"), day, "time", F.lit(1).alias("turn"), F.lit(None).cast(asking.schema["row"].dataType).alias("row"), event.alias("event")
-    )
-    moves = asking.unionByName(happened)
+    no_row = F.lit(None).cast(asked.schema["row"].dataType).alias("row")
+    no_event = F.lit(None).cast(kind).alias("event")
+    asking = asked.where("placed").select("key", F.to_date("time").alias("day"), "time", F.lit(2).alias("turn"), "row", no_event)
+    happened = events.where(placed).select(F.col(key).alias("key"), "day", "time", F.lit(1).alias("turn"), no_row, event.alias("event"))
+    moves = happened.unionByName(asking.repartition("key", "day"))
     earlier = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = moves.groupBy("key", "day").agg(F.max("event").alias("event")).withColumn("event", F.last("event", True).over(earlier))
-    carried = days.where(F.col("event").isNotNull()).select(
-        "key", "day", F.col("event.time").alias("time"), F.lit(0).alias("turn"), F.lit(None).cast(asking.schema["row"].dataType).alias("row"), "event"
-    )
+    carried = days.where(F.col("event").isNotNull()).select("key", "day", F.col("event.time").alias("time"), F.lit(0).alias("turn"), no_row, "event")
     so_far = Window.partitionBy("key", "day").orderBy("time", "turn", "event").rowsBetween(Window.unboundedPreceding, 0)
-    found = moves.unionByName(carried).withColumn("found", F.last("event", True).over(so_far)).where(F.col("turn") == 2)
+    found = moves.unionByName(carried.repartition("key", "day")).withColumn("found", F.last("event", True).over(so_far)).where(F.col("turn") == 2)
     unplaced = asked.where(~F.col("placed")).select("row", F.lit(None).cast(kind).alias("found"))
     return found.select("row", "found").unionByName(unplaced).select("row.*", "found")

@@ -23,12 +23,12 @@ def country_spellings(lines: DataFrame) -> DataFrame:
     return used.join(usual, "same").select("Country", "Usual")
 
 
-def checked_lines(documents: DataFrame, whole_invoices: bool = False) -> DataFrame:
+def checked_lines(documents: DataFrame, whole_invoices: bool = False, product_days: bool = False) -> DataFrame:
     """One document per distinct content, with its invoice time, usual country name and ``Reason``.
 
-    ``whole_invoices`` keeps each invoice in one partition, for a caller that groups by invoice next.
+    ``whole_invoices`` and ``product_days`` keep lines together for the caller, as in :func:`dedupe_lines`.
     """
-    return judge_lines(dedupe_lines(documents, whole_invoices), country_spellings(documents))
+    return judge_lines(dedupe_lines(documents, whole_invoices, product_days), country_spellings(documents))
 
 
 def judge_lines(distinct: DataFrame, spellings: DataFrame) -> DataFrame:

@@ -11,19 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.dates import is_dayfirst_date, is_iso_date
+from ledgerframe.functions.dates import invoice_time, is_dayfirst_date, is_iso_date
 from ledgerframe.schema import LINE_COLUMNS
 
 
-def _by_content(lines: DataFrame, whole_invoices: bool = False) -> GroupedData:
+def _by_content(lines: DataFrame, whole_invoices: bool = False, product_days: bool = False) -> GroupedData:
     """Lines grouped by their whole content, copies dealt to one task before any are combined.
 
     Most contents occur once, so combining them file by file first would only
     hold and sort whole files in memory.  Lines of an invoice travel together,
     which packs them well.  Four parts of each invoice keep a huge one out of a
     single task; with ``whole_invoices`` a later grouping by invoice needs no
-    further shuffle.
+    further shuffle, nor does one by product and ``day`` with ``product_days``.
     """
+    if product_days:
+        day = F.to_date(invoice_time().cast("timestamp")).alias("day")
+        return lines.select("*", day).repartition("StockCode", "day").groupBy(*LINE_COLUMNS, "day")
     if whole_invoices:
         return lines.repartition("InvoiceNo").groupBy(*LINE_COLUMNS)
     part = F.pmod(F.xxhash64("StockCode"), F.lit(4)).alias("__part")
@@ -36,13 +39,14 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     return counted.where(F.col("Copies") >= 2).drop("__part")
 
 
-def dedupe_lines(documents: DataFrame, whole_invoices: bool = False) -> DataFrame:
+def dedupe_lines(documents: DataFrame, whole_invoices: bool = False, product_days: bool = False) -> DataFrame:
     """One document per distinct content: the earliest inserted (smallest ``_id``).
 
     ``whole_invoices`` keeps each invoice in one partition, for a caller that groups by invoice next.
+    ``product_days`` does so with the lines of a product and day, and adds the column ``day``.
     """
-    kept = _by_content(documents, whole_invoices).agg(F.min("_id").alias("_id"))
-    return kept.select("_id", *LINE_COLUMNS)
+    kept = _by_content(documents, whole_invoices, product_days).agg(F.min("_id").alias("_id"))
+    return kept.select("_id", *LINE_COLUMNS, *(["day"] if product_days else []))
 
 
 def _distinct_with_null(c: str):

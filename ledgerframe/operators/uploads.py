@@ -51,12 +51,13 @@ def upload_price_check(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Compare the price of each uploaded line with the one in force: that of the latest sale of its product by then.
 
     ``lines`` are typed sheet rows with ``source_file`` and ``sheet_row``,
-    ``history`` holds the cleaned sales.  Lines without a product, a time or an
-    earlier sale have no price in force.  ``Deviation`` is 0.1 for a price 10%
-    too high.
+    ``history`` holds the cleaned sales; if they have a ``day`` and are dealt by
+    product and day already, they needn't be dealt again.  Lines without a
+    product, a time or an earlier sale have no price in force.  ``Deviation`` is
+    0.1 for a price 10% too high.
     """
     sales = history.where((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0))
-    sales = sales.select("StockCode", F.col("InvoiceTime").alias("time"), "_id", "UnitPrice")
+    sales = sales.withColumnRenamed("InvoiceTime", "time")
     asked = lines.select("source_file", "sheet_row", "StockCode", "UnitPrice", invoice_time().cast("timestamp").alias("time"))
     return latest_before(asked, sales, "StockCode", ["_id", "UnitPrice"]).select(
         "source_file", "sheet_row", "StockCode", "UnitPrice",

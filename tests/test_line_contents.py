@@ -1,9 +1,12 @@
 """How lines are grouped by content: copies meet first, so no task holds or sorts a whole file."""
 
+import re
+
 import pytest
 
+from ledgerframe import jobs
 from ledgerframe.operators import history, invoices, quality
-from ledgerframe.schema import DOCUMENT_SCHEMA
+from ledgerframe.schema import DOCUMENT_SCHEMA, SHEET_ROW_SCHEMA
 
 
 @pytest.fixture()
@@ -42,3 +45,19 @@ def test_invoice_documents_deal_lines_once(documents):
     found = invoices.invoice_documents(history.usable_lines(checked, "Description"))
     assert _plan(found).count("Exchange hashpartitioning(InvoiceNo") == 1
     assert [(r["InvoiceNo"], len(r["Lines"])) for r in found.collect()] == [("1", 3)]
+
+
+def test_price_checks_deal_lines_once(spark, scratch):
+    # Invented sales: a copy, two at one time, one on the next day and a return.
+    sales = [("4", 1, "05 10:00:00", 1.0), ("3", 1, "05 10:00:00", 1.0), ("2", 2, "05 10:00:00", 2.0), ("5", 1, "06 09:00:00", 4.0), ("6", -1, "07 09:00:00", 8.0)]
+    lines = [(number, "1", "a", "cup", units, f"2024-01-{at}", price, "7", "France") for number, units, at, price in sales]
+    spark.createDataFrame(lines, DOCUMENT_SCHEMA).write.parquet(f"{scratch}/invoice_lines.parquet")
+    asked = ["2024-01-05 09:59:59", "05/01/2024 10:00", "2024-01-06 08:00:00", "2024-01-06 09:00:00", "2024-02-01 00:00:00", "soon"]
+    rows = [("f", n, "9", "a", "cup", "1", at, "2", "7", "France") for n, at in enumerate(asked)]
+    spark.createDataFrame(rows, SHEET_ROW_SCHEMA).write.parquet(f"{scratch}/sheet_rows.parquet")
+
+    found = jobs.upload_price_check(spark, scratch)
+    assert {r["sheet_row"]: r["SaleId"] for r in found.collect()} == {0: None, 1: "3", 2: "3", 3: "5", 4: "5", 5: None}
+    # Copies, days and prices in force are all found where the lines were dealt first.
+    dealt_again = re.findall(r"Exchange hashpartitioning\((.*?)\), ENSURE_REQUIREMENTS", _plan(found))
+    assert dealt_again and not any("day#" in keys for keys in dealt_again)
