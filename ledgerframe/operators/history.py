@@ -26,17 +26,23 @@ def country_spellings(lines: DataFrame) -> DataFrame:
 def checked_lines(documents: DataFrame, whole_invoices: bool = False, product_days: bool = False) -> DataFrame:
     """One document per distinct content, with its invoice time, usual country name and ``Reason``.
 
-    ``whole_invoices`` and ``product_days`` keep lines together for the caller, as in :func:`dedupe_lines`.
+    ``whole_invoices`` and ``product_days`` keep lines together for the caller, as in :func:`dedupe_lines`;
+    ``product_days`` adds the column ``day``.
     """
-    return judge_lines(dedupe_lines(documents, whole_invoices, product_days), country_spellings(documents))
+    spellings = country_spellings(documents)
+    if product_days:
+        # Judged first, so that neither unusable lines nor texts needed only to judge them are shuffled.
+        judged = judge_lines(documents, spellings)
+        return dedupe_lines(judged.withColumn("day", F.to_date("InvoiceTime")), product_days=True)
+    return judge_lines(dedupe_lines(documents, whole_invoices), spellings)
 
 
-def judge_lines(distinct: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Distinct lines with their ``InvoiceTime``, usual country name (``Usual``) and ``Reason``.
+def judge_lines(lines: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Lines with their ``InvoiceTime``, usual country name (``Usual``) and ``Reason``.
 
     ``Reason`` says why a line can't be used in reports; it is null for good lines.
     """
-    spark, path = distinct.sparkSession, new_work_dir(distinct.sparkSession, "country-spellings")
+    spark, path = lines.sparkSession, new_work_dir(lines.sparkSession, "country-spellings")
     # Stored first, so that Spark knows how small they are and needn't deal the lines by country.
     spellings.write.parquet(path)
     spellings = spark.read.schema("Country string, Usual string").parquet(path)
@@ -45,7 +51,7 @@ def judge_lines(distinct: DataFrame, spellings: DataFrame) -> DataFrame:
     endless = F.when(F.isnan(price) | (F.abs(price) == float("inf")), "UnitPrice is not finite")
     untimed = F.when(F.col("InvoiceTime").isNull(), "InvoiceDate gives no time")
     return (
-        distinct.join(spellings, "Country", "left")
+        lines.join(spellings, "Country", "left")
         .withColumn("InvoiceTime", invoice_time().cast("timestamp"))
         .withColumn("Reason", F.coalesce(*missing, endless, untimed))
     )

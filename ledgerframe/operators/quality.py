@@ -11,22 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.dates import invoice_time, is_dayfirst_date, is_iso_date
+from ledgerframe.functions.dates import is_dayfirst_date, is_iso_date
 from ledgerframe.schema import LINE_COLUMNS
 
 
-def _by_content(lines: DataFrame, whole_invoices: bool = False, product_days: bool = False) -> GroupedData:
+def _by_content(lines: DataFrame, whole_invoices: bool = False) -> GroupedData:
     """Lines grouped by their whole content, copies dealt to one task before any are combined.
 
     Most contents occur once, so combining them file by file first would only
     hold and sort whole files in memory.  Lines of an invoice travel together,
     which packs them well.  Four parts of each invoice keep a huge one out of a
     single task; with ``whole_invoices`` a later grouping by invoice needs no
-    further shuffle, nor does one by product and ``day`` with ``product_days``.
+    further shuffle.
     """
-    if product_days:
-        day = F.to_date(invoice_time().cast("timestamp")).alias("day")
-        return lines.select("*", day).repartition("StockCode", "day").groupBy(*LINE_COLUMNS, "day")
     if whole_invoices:
         return lines.repartition("InvoiceNo").groupBy(*LINE_COLUMNS)
     part = F.pmod(F.xxhash64("StockCode"), F.lit(4)).alias("__part")
@@ -43,10 +40,27 @@ def dedupe_lines(documents: DataFrame, whole_invoices: bool = False, product_day
     """One document per distinct content: the earliest inserted (smallest ``_id``).
 
     ``whole_invoices`` keeps each invoice in one partition, for a caller that groups by invoice next.
-    ``product_days`` does so with the lines of a product and day, and adds the column ``day``.
+    ``product_days`` does so with the lines of a product and day; these come judged, with their ``day`` and ``Reason``.
+    """
+    if product_days:
+        return _dedupe_product_days(documents)
+    return _by_content(documents, whole_invoices).agg(F.min("_id").alias("_id")).select("_id", *LINE_COLUMNS)
+
+
+def _dedupe_product_days(judged: DataFrame) -> DataFrame:
+    """Judged lines without copies, those of a product and ``day`` in one partition.
+
+    A 64-bit hash stands for the whole content, so of the other columns only
+    those that the caller reads are shuffled.  It has to tell apart only lines of
+    one product, day, quantity and price.  Filters on the columns grouped by
+    apply before the shuffle.
     """
-    kept = _by_content(documents, whole_invoices, product_days).agg(F.min("_id").alias("_id"))
-    return kept.select("_id", *LINE_COLUMNS, *(["day"] if product_days else []))
+    content = F.xxhash64(*LINE_COLUMNS, *(F.col(c).isNull() for c in LINE_COLUMNS))
+    keys = ["StockCode", "day", "Quantity", "UnitPrice", "Reason", "__content"]
+    dealt = judged.withColumn("__content", content).repartition("StockCode", "day")
+    # Copies share all but their _id, so the least value of another column is the one they share.
+    least = [F.min(c).alias(c) for c in judged.columns if c not in keys]
+    return dealt.groupBy(*keys).agg(*least).select(*judged.columns)
 
 
 def _distinct_with_null(c: str):

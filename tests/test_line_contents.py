@@ -61,3 +61,20 @@ def test_price_checks_deal_lines_once(spark, scratch):
     # Copies, days and prices in force are all found where the lines were dealt first.
     dealt_again = re.findall(r"Exchange hashpartitioning\((.*?)\), ENSURE_REQUIREMENTS", _plan(found))
     assert dealt_again and not any("day#" in keys for keys in dealt_again)
+    # A hash stands for the texts that no price depends on, so they stay where they are.
+    assert not any("Description" in keys for keys in re.findall(r"Aggregate\(keys=\[(.*)", _plan(found)))
+
+
+def test_lines_of_product_days_are_the_same_lines(spark, documents):
+    # Invented lines, each twice: values in each other's column, and odd prices, times and products.
+    rows = [
+        ("1", "a", "cup", 2, "2024-01-05 10:00:00", 1.5, "France", None), ("1", "a", "cup", 2, "2024-01-05 10:00:00", 1.5, None, "France"),
+        ("1", "a", None, 2, "05/01/2024 10:00", 1.5, "7", "FRANCE "), ("1", "a", "", 2, "05/01/2024 10:00", 1.5, "7", "FRANCE "),
+        ("1", "a", "cup", None, "2024-01-05 10:00:00", float("nan"), "7", "France"), ("1", "a", "cup", 0, "2024-01-05 10:00:00", None, "7", "France"),
+        ("1", None, "cup", 2, "2024-01-05 10:00:00", 1.5, "7", "France"), ("1", "a", "cup", 2, "soon", 0.0, "7", "France"), (None,) * 8,
+    ]
+    odd = documents.unionByName(spark.createDataFrame([(f"{i:02}", *row) for i, row in enumerate(rows * 2)], DOCUMENT_SCHEMA))
+    usual, by_day = history.checked_lines(odd), history.checked_lines(odd, product_days=True)
+    assert by_day.columns == [*usual.columns, "day"]
+    found = sorted(map(str, by_day.drop("day").collect()))
+    assert found == sorted(map(str, usual.collect())) and len(found) == 12
