@@ -14,9 +14,10 @@ def latest_before(asked: DataFrame, events: DataFrame, key: str, order: list[str
     wins).  ``found`` is null without such an event, a key or a time.
 
     One key may hold a large part of all rows, so keys are dealt by day.  Each
-    day begins with the last event of the days before, found from one row per
-    key and day.  Events that have a ``day`` should be dealt by key and day
-    already: they stay where they are, and only the other rows travel to them.
+    day with rows of ``asked`` begins with the last event of the days before,
+    found from one row per key and day.  Events that have a ``day`` should be
+    dealt by key and day already: they stay where they are, and only the other
+    rows travel to them.
     """
     if "day" not in events.columns:
         events = events.withColumn("day", F.to_date("time")).repartition(key, "day")
@@ -31,7 +32,8 @@ def latest_before(asked: DataFrame, events: DataFrame, key: str, order: list[str
     happened = events.where(placed).select(F.col(key).alias("key"), "day", "time", F.lit(1).alias("turn"), no_row, event.alias("event"))
     moves = happened.unionByName(asking.repartition("key", "day"))
     earlier = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = moves.groupBy("key", "day").agg(F.max("event").alias("event")).withColumn("event", F.last("event", True).over(earlier))
+    days = moves.groupBy("key", "day").agg(F.max("event").alias("event"), (F.max("turn") == 2).alias("awaited"))
+    days = days.withColumn("event", F.last("event", True).over(earlier)).where("awaited")
     carried = days.where(F.col("event").isNotNull()).select("key", "day", F.col("event.time").alias("time"), F.lit(0).alias("turn"), no_row, "event")
     so_far = Window.partitionBy("key", "day").orderBy("time", "turn", "event").rowsBetween(Window.unboundedPreceding, 0)
     found = moves.unionByName(carried.repartition("key", "day")).withColumn("found", F.last("event", True).over(so_far)).where(F.col("turn") == 2)

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerframe import jobs
 from ledgerframe.operators import history, invoices, quality
+from ledgerframe.operators.asof import latest_before
 from ledgerframe.schema import DOCUMENT_SCHEMA, SHEET_ROW_SCHEMA
 
 
@@ -78,3 +80,14 @@ def test_lines_of_product_days_are_the_same_lines(spark, documents):
     assert by_day.columns == [*usual.columns, "day"]
     found = sorted(map(str, by_day.drop("day").collect()))
     assert found == sorted(map(str, usual.collect())) and len(found) == 12
+
+
+def test_events_are_carried_only_into_days_that_ask(spark):
+    # Invented prices of three days; rows ask on the last of them, on a later day and before the first.
+    events = spark.createDataFrame([("a", 1, 86_400), ("a", 2, 2 * 86_400), ("a", 3, 3 * 86_400 + 50), (None, 4, 5)], "key string, price int, s long")
+    asked = spark.createDataFrame([(1, "a", 3 * 86_400), (2, "a", 3 * 86_400 + 50), (3, "a", 9 * 86_400), (4, "a", 0), (5, None, 9), (6, "b", 9), (7, "a", None)], "n int, key string, s long")
+    time = F.timestamp_seconds("s").alias("time")
+    found = latest_before(asked.select("n", "key", time), events.select("key", "price", time), "key", ["price"])
+    assert {r["n"]: r["found"] and r["found"]["price"] for r in found.collect()} == {1: 2, 2: 3, 3: 3, 4: None, 5: None, 6: None, 7: None}
+    # Only the days that ask are dealt back to their rows.
+    assert re.search(r"Filter \(.*awaited", _plan(found))
