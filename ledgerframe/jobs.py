country_price_gaps: deal lines by product and day once

Symptom: country_price_gaps shuffled whole lines to find copies, then twice more to find each day's price.
Evidence: On 5.9 million lines these three shuffles were 469 MB of 650 MB written.
Fix: Lines are dealt by product and day, with a hash in place of the texts that no price depends on; copies, counts and each day's price are then found in place.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1153 -> 955 s, shuffle 5.16 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 705 -> 789 MB; at 6 GB of input CPU 4053 -> 3441 s, shuffle 26.19 -> 11.12 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 46 -> 22 s, peak JVM execution memory of a task 1007 -> 629 MB; with hot keys, at 1 GB of input CPU 1171 -> 711 s, shuffle 4.53 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 604 -> 805 MB.

@@ -613,7 +613,8 @@ def upload_price_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def country_price_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products that two countries bought at different prices at the same time."""
-    return price_gaps.country_price_gaps(_history(spark, base_dir))
+    checked = history.checked_lines(_documents(spark, base_dir), product_days=True)
+    return price_gaps.country_price_gaps(history.usable_lines(checked, "day"))
 
 
 def purchase_sequences(spark: SparkSession, base_dir: str, min_share: float = 0.2) -> DataFrame:

@@ -13,14 +13,17 @@ def country_prices(history: DataFrame) -> DataFrame:
 
     A day's price is the one on most of its sales (the lowest of several).  It
     holds until the day before the next day with sales, the last one for its own
-    day only.
+    day only.  If ``history`` has a ``day`` and is dealt by product and day
+    already, only one price for each product, country and day is shuffled.
     """
+    if "day" not in history.columns:
+        history = history.withColumn("day", F.to_date("InvoiceTime"))
     sales = history.where(F.col("Country").isNotNull() & (F.col("Quantity") > 0) & (F.col("UnitPrice") > 0))
-    place = ["StockCode", "Country", F.to_date("InvoiceTime").alias("start")]
-    used = sales.groupBy(*place, F.col("UnitPrice").alias("price")).agg(F.count("*").alias("n"))
-    daily = used.groupBy("StockCode", "Country", "start").agg(F.min(F.struct(-F.col("n"), "price"))["price"].alias("price"))
-    following = F.lead("start").over(Window.partitionBy("StockCode", "Country").orderBy("start"))
-    return daily.withColumn("end", F.coalesce(F.date_sub(following, 1), "start"))
+    used = sales.groupBy("StockCode", "Country", "day", "UnitPrice").agg(F.count("*").alias("n"))
+    daily = used.groupBy("StockCode", "Country", "day").agg(F.min(F.struct(-F.col("n"), "UnitPrice"))["UnitPrice"].alias("price"))
+    following = F.lead("day").over(Window.partitionBy("StockCode", "Country").orderBy("day"))
+    end = F.coalesce(F.date_sub(following, 1), "day")
+    return daily.select("StockCode", "Country", "price", F.col("day").alias("start"), end.alias("end"))
 
 
 def country_price_gaps(history: DataFrame) -> DataFrame:

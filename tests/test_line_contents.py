@@ -91,3 +91,16 @@ def test_events_are_carried_only_into_days_that_ask(spark):
     assert {r["n"]: r["found"] and r["found"]["price"] for r in found.collect()} == {1: 2, 2: 3, 3: 3, 4: None, 5: None, 6: None, 7: None}
     # Only the days that ask are dealt back to their rows.
     assert re.search(r"Filter \(.*awaited", _plan(found))
+
+
+def test_price_gaps_deal_lines_once(spark, scratch):
+    # Invented sales in two countries: France keeps its price over days without sales, with a copy and a changed day in between.
+    sales = [("France", "01", 1.0), ("France", "04", 1.0), ("France", "05", 2.0), ("France", "05", 2.0), ("France", "06", 1.0), ("France", "09", 1.0)]
+    sales += [("Spain", "03", 3.0), ("Spain", "08", 1.0), ("Spain", "20", 5.0), (None, "04", 9.0)]
+    lines = [(str(n), "1", "a", "cup", 1, f"2024-01-{day} 10:00:00", price, "7", country) for n, (country, day, price) in enumerate(sales)]
+    spark.createDataFrame(lines, DOCUMENT_SCHEMA).write.parquet(f"{scratch}/invoice_lines.parquet")
+
+    found = jobs.country_price_gaps(spark, scratch)
+    assert [tuple(r) for r in found.collect()] == [("a", "France", "Spain", 5, 2.0)]
+    dealt_again = re.findall(r"Exchange hashpartitioning\((.*?)\), ENSURE_REQUIREMENTS", _plan(found))
+    assert dealt_again and not any("day#" in keys or "UnitPrice#" in keys for keys in dealt_again)
