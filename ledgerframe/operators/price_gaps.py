country_price_gaps: join days with the same price into one period

Symptom: country_price_gaps compared countries sale day by sale day, even while no price changed.
Evidence: On 5.9 million lines, 4.1 million periods (68 MB) were shuffled and read twice to meet; 1.9 million are left when days with an unchanged price stay together.
Fix: A period now ends when the price changes, not at the next day with sales.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1153 -> 955 s, shuffle 5.16 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 705 -> 789 MB; at 6 GB of input CPU 4053 -> 3441 s, shuffle 26.19 -> 11.12 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 46 -> 22 s, peak JVM execution memory of a task 1007 -> 629 MB; with hot keys, at 1 GB of input CPU 1171 -> 711 s, shuffle 4.53 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 604 -> 805 MB.

@@ -12,8 +12,8 @@ def country_prices(history: DataFrame) -> DataFrame:
     """The periods in which a product had one price in a country: ``StockCode``, ``Country``, ``price``, ``start``, ``end``.
 
     A day's price is the one on most of its sales (the lowest of several).  It
-    holds until the day before the next day with sales, the last one for its own
-    day only.  If ``history`` has a ``day`` and is dealt by product and day
+    holds until a day with sales at another price, the last one until the last
+    day with sales.  If ``history`` has a ``day`` and is dealt by product and day
     already, only one price for each product, country and day is shuffled.
     """
     if "day" not in history.columns:
@@ -21,9 +21,12 @@ def country_prices(history: DataFrame) -> DataFrame:
     sales = history.where(F.col("Country").isNotNull() & (F.col("Quantity") > 0) & (F.col("UnitPrice") > 0))
     used = sales.groupBy("StockCode", "Country", "day", "UnitPrice").agg(F.count("*").alias("n"))
     daily = used.groupBy("StockCode", "Country", "day").agg(F.min(F.struct(-F.col("n"), "UnitPrice"))["UnitPrice"].alias("price"))
-    following = F.lead("day").over(Window.partitionBy("StockCode", "Country").orderBy("day"))
-    end = F.coalesce(F.date_sub(following, 1), "day")
-    return daily.select("StockCode", "Country", "price", F.col("day").alias("start"), end.alias("end"))
+    place = Window.partitionBy("StockCode", "Country")
+    days = place.orderBy("day")
+    priced = daily.withColumns({"before": F.lag("price").over(days), "last": F.max("day").over(place)})
+    changes = priced.where(F.col("before").isNull() | (F.col("before") != F.col("price")))
+    end = F.coalesce(F.date_sub(F.lead("day").over(days), 1), "last")
+    return changes.select("StockCode", "Country", "price", F.col("day").alias("start"), end.alias("end"))
 
 
 def country_price_gaps(history: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerframe import jobs
-from ledgerframe.operators import history, invoices, quality
+from ledgerframe.operators import history, invoices, price_gaps, quality
 from ledgerframe.operators.asof import latest_before
 from ledgerframe.schema import DOCUMENT_SCHEMA, SHEET_ROW_SCHEMA
 
@@ -104,3 +104,6 @@ def test_price_gaps_deal_lines_once(spark, scratch):
     assert [tuple(r) for r in found.collect()] == [("a", "France", "Spain", 5, 2.0)]
     dealt_again = re.findall(r"Exchange hashpartitioning\((.*?)\), ENSURE_REQUIREMENTS", _plan(found))
     assert dealt_again and not any("day#" in keys or "UnitPrice#" in keys for keys in dealt_again)
+    # Days on which the price stays as it was start no new period.
+    periods = price_gaps.country_prices(history.usable_lines(history.checked_lines(spark.createDataFrame(lines, DOCUMENT_SCHEMA))))
+    assert sorted((r["price"], r["start"].day, r["end"].day) for r in periods.where("Country = 'France'").collect()) == [(1.0, 1, 4), (1.0, 6, 9), (2.0, 5, 5)]
