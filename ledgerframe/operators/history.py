@@ -23,10 +23,10 @@ def country_spellings(lines: DataFrame) -> DataFrame:
     return used.join(usual, "same").select("Country", "Usual")
 
 
-def checked_lines(documents: DataFrame, whole_invoices: bool = False, product_days: bool = False) -> DataFrame:
+def checked_lines(documents: DataFrame, whole_invoices: bool = False, product_days: bool = False, in_place: bool = False) -> DataFrame:
     """One document per distinct content, with its invoice time, usual country name and ``Reason``.
 
-    ``whole_invoices`` and ``product_days`` keep lines together for the caller, as in :func:`dedupe_lines`;
+    ``whole_invoices``, ``product_days`` and ``in_place`` say how lines are dealt, as in :func:`dedupe_lines`;
     ``product_days`` adds the column ``day``.
     """
     spellings = country_spellings(documents)
@@ -34,7 +34,7 @@ def checked_lines(documents: DataFrame, whole_invoices: bool = False, product_da
         # Judged first, so that neither unusable lines nor texts needed only to judge them are shuffled.
         judged = judge_lines(documents, spellings)
         return dedupe_lines(judged.withColumn("day", F.to_date("InvoiceTime")), product_days=True)
-    return judge_lines(dedupe_lines(documents, whole_invoices), spellings)
+    return judge_lines(dedupe_lines(documents, whole_invoices, in_place=in_place), spellings)
 
 
 def judge_lines(lines: DataFrame, spellings: DataFrame) -> DataFrame:

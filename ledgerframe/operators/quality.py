@@ -15,15 +15,17 @@ from ledgerframe.functions.dates import is_dayfirst_date, is_iso_date
 from ledgerframe.schema import LINE_COLUMNS
 
 
-def _by_content(lines: DataFrame, whole_invoices: bool = False) -> GroupedData:
+def _by_content(lines: DataFrame, whole_invoices: bool = False, in_place: bool = False) -> GroupedData:
     """Lines grouped by their whole content, copies dealt to one task before any are combined.
 
     Most contents occur once, so combining them file by file first would only
     hold and sort whole files in memory.  Lines of an invoice travel together,
     which packs them well.  Four parts of each invoice keep a huge one out of a
     single task; with ``whole_invoices`` a later grouping by invoice needs no
-    further shuffle.
+    further shuffle.  ``in_place`` leaves it to Spark whether to deal them at all.
     """
+    if in_place:
+        return lines.groupBy(*LINE_COLUMNS)
     if whole_invoices:
         return lines.repartition("InvoiceNo").groupBy(*LINE_COLUMNS)
     part = F.pmod(F.xxhash64("StockCode"), F.lit(4)).alias("__part")
@@ -36,15 +38,17 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     return counted.where(F.col("Copies") >= 2).drop("__part")
 
 
-def dedupe_lines(documents: DataFrame, whole_invoices: bool = False, product_days: bool = False) -> DataFrame:
+def dedupe_lines(documents: DataFrame, whole_invoices: bool = False, product_days: bool = False, in_place: bool = False) -> DataFrame:
     """One document per distinct content: the earliest inserted (smallest ``_id``).
 
     ``whole_invoices`` keeps each invoice in one partition, for a caller that groups by invoice next.
     ``product_days`` does so with the lines of a product and day; these come judged, with their ``day`` and ``Reason``.
+    ``in_place`` is for a caller that only asks for least or greatest values next: copies can't change
+    these, so Spark leaves out the grouping by content, and lines needn't be dealt for it.
     """
     if product_days:
         return _dedupe_product_days(documents)
-    return _by_content(documents, whole_invoices).agg(F.min("_id").alias("_id")).select("_id", *LINE_COLUMNS)
+    return _by_content(documents, whole_invoices, in_place).agg(F.min("_id").alias("_id")).select("_id", *LINE_COLUMNS)
 
 
 def _dedupe_product_days(judged: DataFrame) -> DataFrame:

@@ -107,3 +107,12 @@ def test_price_gaps_deal_lines_once(spark, scratch):
     # Days on which the price stays as it was start no new period.
     periods = price_gaps.country_prices(history.usable_lines(history.checked_lines(spark.createDataFrame(lines, DOCUMENT_SCHEMA))))
     assert sorted((r["price"], r["start"].day, r["end"].day) for r in periods.where("Country = 'France'").collect()) == [(1.0, 1, 4), (1.0, 6, 9), (2.0, 5, 5)]
+
+
+def test_first_purchases_need_no_search_for_copies(documents):
+    lines = history.usable_lines(history.checked_lines(documents, in_place=True))
+    firsts = lines.groupBy("CustomerID", "StockCode").agg(F.min("InvoiceTime").alias("first"))
+    assert _plan(firsts).count("Exchange") == 1 and "Exchange hashpartitioning(CustomerID" in _plan(firsts)
+    assert sorted(r["CustomerID"] or "" for r in firsts.collect()) == ["", "7"]
+    # Where copies matter, they are still dropped.
+    assert sorted(r["_id"] for r in lines.collect()) == ["2", "5", "6"]
