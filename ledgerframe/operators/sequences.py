@@ -14,6 +14,20 @@ from ledgerframe.session import work_root
 SCHEMA = "Codes array<string>, Customers bigint, Share double"
 
 
+def usual_sequences(firsts: DataFrame, least: int) -> DataFrame:
+    """Each customer's ``sequence`` of the products that at least ``least`` customers bought; those first bought together are one step.
+
+    ``firsts`` has the time ``first`` of each ``CustomerID`` and ``StockCode``.
+    """
+    usual = firsts.groupBy("StockCode").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("StockCode")
+    # Broadcast, as they stay few: if a fifth of the customers must have bought each, they are at most
+    # five times the products of an average customer, however many customers there are.
+    bought = firsts.join(F.broadcast(usual), "StockCode").repartition("CustomerID")
+    together = bought.groupBy("CustomerID", "first").agg(F.sort_array(F.collect_list("StockCode")).alias("codes"))
+    steps = together.groupBy("CustomerID").agg(F.sort_array(F.collect_list(F.struct("first", "codes"))).alias("steps"))
+    return steps.select(F.transform("steps", lambda s: s["codes"]).alias("sequence"))
+
+
 def purchase_sequences(history: DataFrame, min_share: float = 0.2) -> DataFrame:
     """Sequences of two or more products that at least ``min_share`` of the known customers took up in this order.
 
@@ -27,10 +41,7 @@ def purchase_sequences(history: DataFrame, min_share: float = 0.2) -> DataFrame:
     firsts = sales.groupBy("CustomerID", "StockCode").agg(F.min("InvoiceTime").alias("first")).checkpoint()
     customers = firsts.select("CustomerID").distinct().count()
     least = max(1, math.ceil(Fraction(str(min_share)) * customers))
-    usual = firsts.groupBy("StockCode").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("StockCode")
-    together = firsts.join(usual, "StockCode").groupBy("CustomerID", "first").agg(F.sort_array(F.collect_list("StockCode")).alias("codes"))
-    steps = together.groupBy("CustomerID").agg(F.sort_array(F.collect_list(F.struct("first", "codes"))).alias("steps"))
-    sequences = steps.select(F.transform("steps", lambda s: s["codes"]).alias("sequence")).checkpoint()
+    sequences = usual_sequences(firsts, least).checkpoint()
     buyers = sequences.count()
     if not buyers:
         return history.sparkSession.createDataFrame([], SCHEMA)

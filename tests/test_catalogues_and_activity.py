@@ -8,7 +8,7 @@ from itertools import permutations
 import pytest
 
 from ledgerframe.operators import activity, catalogues
-from ledgerframe.operators.sequences import purchase_sequences
+from ledgerframe.operators.sequences import purchase_sequences, usual_sequences
 
 CODES = "StockCode string, Description string"
 SALES = "CustomerID string, StockCode string, InvoiceTime timestamp, Quantity bigint, UnitPrice double"
@@ -70,6 +70,15 @@ def test_sequences_that_many_customers_follow(spark, customers, codes, share):
     assert purchase_sequences(spark.createDataFrame([], SALES)).count() == 0
 
 
+def test_sequences_deal_customers_once(spark):
+    # Invented first purchases: "b" and "c" at one time, and "d" by one customer only.
+    firsts = [("1", "a", 1), ("1", "c", 2), ("1", "b", 2), ("2", "b", 1), ("2", "a", 5), ("2", "d", 3), ("3", "c", 4)]
+    found = usual_sequences(spark.createDataFrame(firsts, "CustomerID string, StockCode string, first int"), 2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(CustomerID") == 1 and "SortMergeJoin" not in plan
+    assert sorted(r["sequence"] for r in found.collect()) == [[["a"], ["b", "c"]], [["b"], ["a"]], [["c"]]]
+
+
 def test_activity_from_stored_summaries(spark):
     random.seed(9)
     start = dt.datetime(1969, 11, 20)
